@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import sys
 import uuid
 
+from pyspark import cloudpickle
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,3 +63,11 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     """
     n = df.count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def ship_by_value(module_name: str) -> None:
+    """Pickle the module's functions by value when they go into Python UDFs.
+
+    Executors then run the UDF without importing this package.
+    """
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
