@@ -89,3 +89,68 @@ def squeeze_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def strip_noise(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _per_id(spark, tables_dir, clean=T.strip_noise("text"))
+
+
+# Reference SQL (DuckDB dialect) stating what the jobs above return.
+_WS = "\\t-\\r\\x{1c}-\\x{20}\\x{85}\\x{a0}\\x{1680}\\x{2000}-\\x{200a}\\x{2028}\\x{2029}\\x{202f}\\x{205f}\\x{3000}"
+_WORD = "\\p{L}\\p{N}_"
+_T = "coalesce(text, '')"
+
+POST_LENGTHS_SQL = f"""
+SELECT DISTINCT id,
+       CAST(length({_T}) AS INTEGER) AS chars,
+       CAST(len(regexp_extract_all({_T}, '[^{_WS}]+')) AS INTEGER) AS words
+FROM posts
+"""
+
+DEDUP_KEYS_SQL = f"""
+SELECT DISTINCT id, regexp_replace(lower({_T}), '[!-/:-@\\[-`{{-~]', '', 'g') AS dedup_key
+FROM posts
+"""
+
+EMPTY_POSTS_SQL = f"SELECT DISTINCT id FROM posts WHERE length({_T}) = 0"
+
+SHORT_POSTS_SQL = f"""
+SELECT DISTINCT id, text, CAST(length({_T}) AS INTEGER) AS chars
+FROM posts WHERE length({_T}) < 10
+"""
+
+URL_POSTS_SQL = f"""
+SELECT DISTINCT id, CAST(contains({_T}, 'http') OR contains({_T}, 'www') AS INTEGER) AS has_url
+FROM posts
+"""
+
+MENTION_POSTS_SQL = f"SELECT DISTINCT id, CAST(contains({_T}, '@') AS INTEGER) AS has_mention FROM posts"
+
+MENTION_ONLY_POSTS_SQL = f"""
+SELECT DISTINCT id,
+       CAST(regexp_matches({_T}, '\\A[{_WS}]*@[{_WORD}]+[{_WS}]*\\z') AS INTEGER) AS mention_only
+FROM posts
+"""
+
+UNREADABLE_POSTS_SQL = f"""
+SELECT DISTINCT id,
+       CAST(len(regexp_extract_all({_T}, '[^\\p{{L}}\\x20-\\x7e¸·´»«]')) > 5 AS INTEGER) AS unreadable,
+       CAST(len(regexp_extract_all({_T}, '[^\\p{{L}}\\x20-\\x7e¸·´»«\\t\\n\\r]')) > 5 AS INTEGER) AS unreadable_lenient
+FROM posts
+"""
+
+DIGIT_HEAVY_POSTS_SQL = f"""
+SELECT DISTINCT id,
+       CAST(CASE WHEN length({_T}) = 0 THEN FALSE
+                 ELSE len(regexp_extract_all({_T}, '[0-9]')) / length({_T}) > 0.3 END AS INTEGER) AS too_many_numbers
+FROM posts
+"""
+
+CHARS_PER_WORD_SQL = f"""
+SELECT DISTINCT id,
+       CASE WHEN len(regexp_extract_all({_T}, '[^{_WS}]+')) = 0 THEN NULL
+            ELSE length({_T}) / len(regexp_extract_all({_T}, '[^{_WS}]+')) END AS ratio
+FROM posts
+"""
+
+STRIP_NOISE_SQL = f"""
+SELECT DISTINCT id,
+       regexp_replace(lower({_T}), 'http[^{_WS}]+|@[^{_WS}]+|[^{_WORD}{_WS}]', '', 'g') AS clean
+FROM posts
+"""

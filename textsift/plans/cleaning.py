@@ -56,3 +56,33 @@ def seeded_sample(spark: SparkSession, tables_dir: str, n: int = 10000, seed: in
 def unseeded_sample(spark: SparkSession, tables_dir: str, n: int = 1000) -> DataFrame:
     """A fresh random sample of exactly ``n`` distinct posts."""
     return sampling.sample_n(posts(spark, tables_dir), n, None)
+
+
+# Reference SQL (DuckDB dialect) stating what the jobs above return.
+_KEEP = """mention_only IS DISTINCT FROM 1 AND unreadable IS DISTINCT FROM 1
+       AND too_many_numbers IS DISTINCT FROM 1 AND is_duplicated IS DISTINCT FROM 1"""
+
+DROP_FLAGGED_POSTS_SQL = f"SELECT DISTINCT * FROM flagged_posts WHERE {_KEEP}"
+
+SELECT_POST_COLUMNS_SQL = """
+SELECT target, id, date, "user", text, tweet_length_chars, tweet_length_words,
+       mention_only, unreadable, too_many_numbers, is_duplicated
+FROM flagged_posts
+"""
+
+FILTER_SUMMARY_SQL = f"""
+SELECT CAST(count(*) AS BIGINT) AS rows_before, CAST(count(*) FILTER (WHERE keep) AS BIGINT) AS rows_after
+FROM (SELECT DISTINCT id, {_KEEP} AS keep FROM flagged_posts)
+"""
+
+TARGET_BALANCE_AFTER_CLEANING_SQL = f"""
+SELECT target, CAST(count(*) AS BIGINT) AS before, CAST(count(*) FILTER (WHERE keep) AS BIGINT) AS after,
+       100.0 * count(*) FILTER (WHERE keep) / count(*) AS kept_pct
+FROM (SELECT DISTINCT id, target, {_KEEP} AS keep FROM flagged_posts)
+GROUP BY target
+"""
+
+FIRST_POSTS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY id) AS INTEGER) AS rank, target, id, date, flag, "user", text
+FROM (SELECT DISTINCT * FROM posts ORDER BY id LIMIT 5)
+"""

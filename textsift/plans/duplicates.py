@@ -70,3 +70,37 @@ def cross_user_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
         .filter(F.col("users") >= 2)
         .select("text", F.col("posts").cast("bigint"), F.col("users").cast("bigint"), "first_id")
     )
+
+
+# Reference SQL (DuckDB dialect) stating what the jobs above return.
+_WS = "\\t-\\r\\x{1c}-\\x{20}\\x{85}\\x{a0}\\x{1680}\\x{2000}-\\x{200a}\\x{2028}\\x{2029}\\x{202f}\\x{205f}\\x{3000}"
+_KEY = "regexp_replace(lower(coalesce(text, '')), '[!-/:-@\\[-`{-~]', '', 'g')"
+
+EXACT_DUPLICATE_COUNT_SQL = """
+SELECT CAST(count(*) - count(DISTINCT t) AS BIGINT) AS duplicates
+FROM (SELECT DISTINCT id, coalesce(text, '') AS t FROM posts)
+"""
+
+NORMALIZED_DUPLICATE_COUNT_SQL = f"""
+SELECT CAST(count(*) - count(DISTINCT k) AS BIGINT) AS duplicates
+FROM (SELECT DISTINCT id, {_KEY} AS k FROM posts)
+"""
+
+EXACT_DUPLICATE_ROWS_SQL = """
+WITH d AS (SELECT DISTINCT id, coalesce(text, '') AS text FROM posts),
+     g AS (SELECT text, count(*) AS group_size FROM d GROUP BY text HAVING count(*) > 1)
+SELECT d.id, d.text, CAST(g.group_size AS BIGINT) AS group_size FROM d JOIN g USING (text)
+"""
+
+FLAG_DUPLICATES_SQL = f"""
+WITH d AS (SELECT DISTINCT id, {_KEY} AS k FROM posts)
+SELECT id, CAST(id <> min(id) OVER (PARTITION BY k) AS INTEGER) AS is_duplicated FROM d
+"""
+
+CROSS_USER_COPIES_SQL = f"""
+WITH d AS (SELECT DISTINCT id, text, "user" FROM posts
+           WHERE NOT regexp_full_match(coalesce(text, ''), '[{_WS}]*'))
+SELECT text, CAST(count(*) AS BIGINT) AS posts, CAST(count(DISTINCT "user") AS BIGINT) AS users,
+       min(id) AS first_id
+FROM d GROUP BY text HAVING count(DISTINCT "user") >= 2
+"""

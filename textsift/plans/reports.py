@@ -231,3 +231,65 @@ def top_mentions(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame
         .agg(F.count("*").alias("posts"), F.sum("occurrences").cast("bigint").alias("mentions"))
     )
     return prof.top_k(counts, k, [F.desc("posts"), F.asc("handle")]).select("rank", "handle", "posts", "mentions")
+
+
+# Reference SQL (DuckDB dialect) stating what the jobs above return.
+_WS = "\\t-\\r\\x{1c}-\\x{20}\\x{85}\\x{a0}\\x{1680}\\x{2000}-\\x{200a}\\x{2028}\\x{2029}\\x{202f}\\x{205f}\\x{3000}"
+_LENGTHS = f"""
+SELECT DISTINCT id, length(coalesce(text, '')) AS chars,
+       len(regexp_extract_all(coalesce(text, ''), '[^{_WS}]+')) AS words
+FROM posts
+"""
+
+DISTINCT_USERS_SQL = 'SELECT CAST(count(DISTINCT "user") AS BIGINT) AS users FROM posts'
+
+DISTINCT_FLAG_VALUES_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY first_id) AS INTEGER) AS rank, flag AS value, first_id, n
+FROM (SELECT flag, min(id) AS first_id, CAST(count(DISTINCT id) AS BIGINT) AS n FROM posts GROUP BY flag)
+"""
+
+COLUMN_PROFILE_SQL = """
+WITH c AS (SELECT CAST(count(target) AS BIGINT) AS c1, CAST(count(id) AS BIGINT) AS c2,
+                  CAST(count(date) AS BIGINT) AS c3, CAST(count(flag) AS BIGINT) AS c4,
+                  CAST(count("user") AS BIGINT) AS c5, CAST(count(text) AS BIGINT) AS c6,
+                  CAST(count(*) AS BIGINT) AS rows FROM posts)
+SELECT CAST(p.position AS INTEGER) AS position, p.name, p.type,
+       CASE p.position WHEN 1 THEN c1 WHEN 2 THEN c2 WHEN 3 THEN c3 WHEN 4 THEN c4 WHEN 5 THEN c5 ELSE c6 END AS non_null,
+       c.rows
+FROM (VALUES (1, 'target', 'int'), (2, 'id', 'bigint'), (3, 'date', 'string'),
+             (4, 'flag', 'string'), (5, 'user', 'string'), (6, 'text', 'string')) AS p(position, name, type), c
+"""
+
+LENGTH_STATISTICS_SQL = f"""
+WITH l AS ({_LENGTHS}),
+     m AS (SELECT 'chars' AS measure, chars AS x FROM l UNION ALL SELECT 'words', words FROM l)
+SELECT measure, CAST(count(x) AS BIGINT) AS count, avg(x) AS mean, stddev_samp(x) AS std,
+       CAST(min(x) AS DOUBLE) AS min, quantile_cont(x, 0.25) AS p25, quantile_cont(x, 0.5) AS p50,
+       quantile_cont(x, 0.75) AS p75, CAST(max(x) AS DOUBLE) AS max
+FROM m GROUP BY measure
+"""
+
+COMMON_WORD_COUNTS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY n DESC, words) AS INTEGER) AS rank, CAST(words AS INTEGER) AS words, n
+FROM (SELECT words, CAST(count(*) AS BIGINT) AS n FROM ({_LENGTHS}) GROUP BY words)
+ORDER BY n DESC, words LIMIT 5
+"""
+
+LENGTH_HISTOGRAM_SQL = f"""
+WITH l AS ({_LENGTHS}),
+     b AS (SELECT CASE WHEN min(chars) = max(chars) THEN min(chars) - 0.5 ELSE min(chars) END AS lo,
+                  CASE WHEN min(chars) = max(chars) THEN max(chars) + 0.5 ELSE max(chars) END AS hi FROM l),
+     e AS (SELECT CAST(i AS INTEGER) AS bin, lo + i * (hi - lo) / 50 AS "left", lo + (i + 1) * (hi - lo) / 50 AS "right"
+           FROM b, range(50) AS r(i))
+SELECT e.bin, e."left", e."right",
+       CAST((SELECT count(*) FROM l WHERE l.chars >= e."left" AND (l.chars < e."right" OR (e.bin = 49 AND l.chars <= e."right"))) AS BIGINT) AS n
+FROM e
+"""
+
+TOP_POSTING_USERS_SQL = """
+WITH d AS (SELECT DISTINCT id, "user" FROM posts),
+     c AS (SELECT "user", CAST(count(*) AS BIGINT) AS posts FROM d WHERE "user" IS NOT NULL GROUP BY "user")
+SELECT CAST(row_number() OVER (ORDER BY posts DESC, "user") AS INTEGER) AS rank, "user", posts,
+       posts / (SELECT count(*) FROM d) AS share
+FROM c ORDER BY posts DESC, "user" LIMIT 20
+"""

@@ -119,3 +119,10 @@ def clean_and_prepare(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = output_path(spark, "cleaned_posts")
     write_table(cleaned, path)
     return spark.read.parquet(path)
+
+
+# Reference SQL (DuckDB dialect) stating what the dictionary job returns.
+LOAD_SPELL_DICTIONARY_SQL = """
+SELECT term, CAST(sum("count") AS BIGINT) AS "count"
+FROM spell_dictionary GROUP BY term HAVING sum("count") IS NOT NULL
+"""
