@@ -126,7 +126,7 @@ def _osa(a: str, b: str, cap: int) -> int:
         if best > cap:
             return cap + 1
         prev2, prev = prev, cur
-    return prev[lb]
+    return min(prev[lb], cap + 1)
 
 
 @F.pandas_udf(IntegerType())
