@@ -40,3 +40,30 @@ def quality_analysis(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = output_path(spark, "analysed_posts")
     write_table(analysed, path)
     return spark.read.parquet(path)
+
+
+def flag_combinations_by_language(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Post counts per detected language for every cell of the cube over the four removal flags.
+
+    Each post is expanded into its 16 cube cells (a flag is kept or rolled up
+    to null) and the cells are counted with a map-side-combined aggregate.
+    """
+    from itertools import product
+
+    from pyspark.sql import functions as F
+
+    from textsift.sources.tables import FLAG_COLUMNS
+
+    model = fit_language_model(spark, tables_dir)
+    analysed = analyse_posts(quality.distinct_posts(posts(spark, tables_dir)), model)
+    cells = F.array(
+        *[
+            F.struct(*[(F.col(c) if keep else F.lit(None).cast("int")).alias(c) for c, keep in zip(FLAG_COLUMNS, mask)])
+            for mask in product([True, False], repeat=len(FLAG_COLUMNS))
+        ]
+    )
+    return (
+        analysed.select("language", F.explode(cells).alias("cell"))
+        .groupBy("language", *[F.col(f"cell.{c}").alias(c) for c in FLAG_COLUMNS])
+        .agg(F.count("*").alias("n"))
+    )
