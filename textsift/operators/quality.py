@@ -21,11 +21,12 @@ from textsift.sources.tables import FLAG_COLUMNS
 def distinct_posts(df: DataFrame, id_col: str = "id") -> DataFrame:
     """One record per id.
 
-    Records sharing an id are identical copies, so keeping any one of them is
-    exact.  The aggregate is hash-partitioned on ``id``, which later joins on
-    ``id`` reuse without another shuffle.
+    Records sharing an id are identical copies, so dropping identical rows
+    within each id is exact.  The rows are hash-partitioned on ``id`` and
+    de-duplicated with a hash aggregate inside each partition (no sort), and
+    later joins and windows on ``id`` reuse that partitioning.
     """
-    return df.dropDuplicates([id_col])
+    return df.repartition(id_col).distinct()
 
 
 def length_columns(text_col: str = "text") -> dict[str, Column]:

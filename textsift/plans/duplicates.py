@@ -33,13 +33,13 @@ def _duplicates(keyed: DataFrame) -> DataFrame:
 
 def exact_duplicate_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Posts that repeat the exact text of an earlier post."""
-    keyed = posts(spark, tables_dir).select("id", T.text_or_empty("text").alias("_key")).dropDuplicates(["id"])
+    keyed = distinct_posts(posts(spark, tables_dir).select("id", T.text_or_empty("text").alias("_key")))
     return _duplicates(keyed)
 
 
 def normalized_duplicate_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Posts that repeat an earlier post once case and ASCII punctuation are ignored."""
-    keyed = posts(spark, tables_dir).select("id", T.dedup_key("text").alias("_key")).dropDuplicates(["id"])
+    keyed = distinct_posts(posts(spark, tables_dir).select("id", T.dedup_key("text").alias("_key")))
     return _duplicates(keyed)
 
 
