@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
 from textsift.functions import text as T
-from textsift.session import broadcast_if_small, ship_by_value
+from textsift.session import broadcast_if_small, ship_by_value, shuffle_partitions
 
 # The distance helper runs in Python workers; ship it with the UDF so the
 # package need not be installed on executors.
@@ -103,30 +103,38 @@ def spelling_index(dictionary: DataFrame, max_distance: int = MAX_DISTANCE, pref
 
 
 def _osa(a: str, b: str, cap: int) -> int:
-    """Optimal string alignment distance, stopping early once above ``cap``."""
+    """Optimal string alignment distance, or ``cap + 1`` when it exceeds ``cap``.
+
+    Only the diagonal band of width ``cap`` is filled; cells outside it are
+    already above ``cap``.
+    """
     if a == b:
         return 0
     la, lb = len(a), len(b)
     if abs(la - lb) > cap:
         return cap + 1
+    big = cap + 1
     prev2 = None
-    prev = list(range(lb + 1))
+    prev = [j if j <= cap else big for j in range(lb + 1)]
     for i in range(1, la + 1):
-        cur = [i] + [0] * lb
+        cur = [big] * (lb + 1)
+        if i <= cap:
+            cur[0] = i
+        lo, hi = max(1, i - cap), min(lb, i + cap)
         ai = a[i - 1]
         best = cur[0]
-        for j in range(1, lb + 1):
+        for j in range(lo, hi + 1):
             cost = 0 if ai == b[j - 1] else 1
             v = min(prev[j] + 1, cur[j - 1] + 1, prev[j - 1] + cost)
             if i > 1 and j > 1 and ai == b[j - 2] and a[i - 2] == b[j - 1]:
                 v = min(v, prev2[j - 2] + 1)
-            cur[j] = v
-            if v < best:
-                best = v
+            cur[j] = min(v, big)
+            if cur[j] < best:
+                best = cur[j]
         if best > cap:
-            return cap + 1
+            return big
         prev2, prev = prev, cur
-    return min(prev[lb], cap + 1)
+    return min(prev[lb], big)
 
 
 @F.pandas_udf(IntegerType())
@@ -135,6 +143,25 @@ def osa_distance(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series([_osa(x, y, MAX_DISTANCE) for x, y in zip(a, b)], dtype="int32")
 
 
+def _single_swap(a: Column, b: Column) -> Column:
+    """True when ``b`` is ``a`` with one pair of adjacent code points swapped."""
+    n = F.length(a)
+    first_diff = F.aggregate(
+        F.when(n >= 2, F.sequence(F.lit(1), n)).otherwise(F.array().cast("array<int>")),
+        F.lit(0),
+        lambda acc, k: F.when((acc == 0) & (F.substr(a, k, F.lit(1)) != F.substr(b, k, F.lit(1))), k).otherwise(acc),
+    )
+    i = first_diff
+    return (
+        (F.length(b) == n)
+        & (i > 0)
+        & (i < n)
+        & (F.substr(a, i, F.lit(1)) == F.substr(b, i + 1, F.lit(1)))
+        & (F.substr(a, i + 1, F.lit(1)) == F.substr(b, i, F.lit(1)))
+        & (F.substr(a, i + 2, n) == F.substr(b, i + 2, n))
+    )
+
+
 def suggest(
     lookups: DataFrame,
     index: DataFrame,
@@ -144,24 +171,35 @@ def suggest(
     """For distinct ``lookup`` strings, the closest term within ``max_distance``.
 
     Returns ``(lookup, suggestion, distance)`` for lookups with a candidate:
-    smallest distance, then highest count, then smallest term.  Spark's
-    Levenshtein distance (capped) prunes pairs cheaply; optimal string
-    alignment never exceeds it and is at least half of it, so only pairs with
-    Levenshtein distance between 2 and 4 need the exact computation.
+    smallest distance, then highest count, then smallest term.
+
+    Lookups are spread round-robin over all shuffle partitions, and key
+    expansion, the broadcast join to the index and the distance checks run in
+    that one parallel stage; a token list is small in bytes and would
+    otherwise be packed into very few tasks.  Distances are computed in the
+    JVM where possible: Levenshtein distances of 0 and 1 are exact, a distance
+    of 2 becomes 1 exactly when the strings differ by one adjacent swap, and
+    only pairs at Levenshtein distance 3 or 4 (which a swap can bring down to
+    2) go to the Python distance function.  A pair reached through several
+    keys is scored more than once, which does not change the minimum.
     """
     idx = broadcast_if_small(index)
-    keyed = lookups.select(
+    spread = lookups.repartition(shuffle_partitions(lookups.sparkSession))
+    keyed = spread.select(
         "lookup", F.explode(delete_variants(prefix(F.col("lookup"), prefix_length), max_distance)).alias("key")
     )
     pairs = (
         keyed.join(idx, "key")
         .select("lookup", "term", "count")
-        .dropDuplicates(["lookup", "term"])
         .filter(F.abs(F.length("lookup") - F.length("term")) <= max_distance)
         .withColumn("_lev", F.levenshtein("lookup", "term", 2 * max_distance))
         .filter(F.col("_lev") >= 0)
     )
-    exact = F.when(F.col("_lev") <= 1, F.col("_lev")).otherwise(osa_distance("lookup", "term"))
+    exact = (
+        F.when(F.col("_lev") <= 1, F.col("_lev"))
+        .when(F.col("_lev") == 2, F.when(_single_swap(F.col("lookup"), F.col("term")), F.lit(1)).otherwise(F.lit(2)))
+        .otherwise(osa_distance("lookup", "term"))
+    )
     scored = pairs.withColumn("distance", exact).filter(F.col("distance") <= max_distance)
     best = F.min(F.struct("distance", F.negative("count").alias("neg"), "term"))
     return scored.groupBy("lookup").agg(best.alias("_b")).select(

@@ -71,3 +71,8 @@ def ship_by_value(module_name: str) -> None:
     Executors then run the UDF without importing this package.
     """
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's shuffle partition count, for spreading CPU-heavy work."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
