@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from textsift.operators import profile as prof
 from textsift.operators import tagging, terms
 from textsift.operators.quality import distinct_posts
+from textsift.session import checkpoint_root
 from textsift.sources.tables import pos_lexicon, posts, stop_words
 
 
@@ -77,9 +78,11 @@ def top_nouns(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
 def corpus_exploration(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The four exploration tables in one: words (100), nouns, bigrams, trigrams (20 each).
 
-    The token table is computed once and shared by the four sections.
+    The token arrays are computed once and written to the shared checkpoint
+    folder, so the four sections read them instead of tokenizing four times.
     """
-    arrays = _token_arrays(spark, tables_dir)
+    spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
+    arrays = _token_arrays(spark, tables_dir).checkpoint()
     tokens = arrays.select("id", F.posexplode("tokens").alias("pos", "token"))
     words = terms.term_weights(tokens, stop_words(spark, tables_dir), 100).select(
         F.lit("words").alias("section"), "rank", F.col("token").alias("term"), "n", "weight"
