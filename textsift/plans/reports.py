@@ -182,8 +182,12 @@ def flagged_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
         "e.check", "e.k", "id", "text"
     )
     w = Window.partitionBy("check").orderBy("id")
+    # The literal bound lets Spark keep at most that many rows per check in
+    # every partition before the shuffle; the per-check limit follows.
+    most = max(EXAMPLE_LIMITS.values())
     return (
         exploded.withColumn("rank", F.row_number().over(w).cast("int"))
+        .filter(F.col("rank") <= most)
         .filter(F.col("rank") <= F.col("k"))
         .select("check", "rank", "id", T.text_or_empty("text").alias("text"))
     )
