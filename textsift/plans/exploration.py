@@ -43,8 +43,14 @@ def term_weights(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFram
 
 
 def collocations(spark: SparkSession, tables_dir: str, threshold: float = 30.0) -> DataFrame:
-    """Word pairs with Dunning likelihood ratio above ``threshold``."""
-    return terms.collocations(_token_arrays(spark, tables_dir), stop_words(spark, tables_dir), threshold)
+    """Word pairs with Dunning likelihood ratio above ``threshold``.
+
+    Bigram counts, unigram counts and the unigram total all read the token
+    arrays, which are therefore written once to the shared checkpoint folder.
+    """
+    spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
+    arrays = _token_arrays(spark, tables_dir).checkpoint()
+    return terms.collocations(arrays, stop_words(spark, tables_dir), threshold)
 
 
 def approx_top_terms(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
