@@ -185,3 +185,18 @@ def test_entity_spans_merge_words(spark):
         (1, "LOC", 0.5, 17, 20, "Paz"),
         (1, "PER", 0.8, 0, 9, "Annie Lee"),
     ]
+
+
+def test_frequent_items_bounds(spark):
+    from textsift.operators import sketches
+
+    rng = random.Random(9)
+    items = [f"w{min(int(rng.paretovariate(1.1)), 5000)}" for _ in range(20000)]
+    df = spark.createDataFrame([(w,) for w in items], "token string").repartition(6)
+    got = {r["item"]: r["estimate"] for r in sketches.frequent_items(df, "token", 20, counters=50).collect()}
+    exact = Counter(items)
+    total = len(items)
+    assert len(got) == 20
+    assert all(exact[t] <= e <= exact[t] + total / 50 for t, e in got.items())
+    c20 = sorted(exact.values(), reverse=True)[19]
+    assert all(t in got for t, n in exact.items() if n > c20 + 2 * total / 50)

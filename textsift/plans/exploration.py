@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textsift.operators import profile as prof
-from textsift.operators import tagging, terms
+from textsift.operators import sketches, tagging, terms
 from textsift.operators.quality import distinct_posts
 from textsift.session import checkpoint_root
 from textsift.sources.tables import pos_lexicon, posts, stop_words
@@ -54,14 +54,16 @@ def collocations(spark: SparkSession, tables_dir: str, threshold: float = 30.0)
 
 
 def approx_top_terms(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
-    """The ``k`` most frequent tokens with their counts.
+    """The ``k`` most frequent tokens with estimated counts, from one pass.
 
-    Counting is one pass over the tokens with map-side combining, so the
-    shuffle carries at most one row per distinct token and partition; the
-    counts returned are exact, which is within any error bound.
+    Each partition keeps its 2,000 most frequent tokens; the estimates
+    over-count by at most a 2,000th of all tokens, and only those summaries
+    are shuffled, however long the tail of rare tokens.
     """
-    counts = _tokens(spark, tables_dir).groupBy("token").agg(F.count("*").alias("estimate"))
-    return prof.top_k(counts, k, [F.desc("estimate"), F.asc("token")]).select("rank", "token", "estimate")
+    tokens = _tokens(spark, tables_dir)
+    return sketches.frequent_items(tokens, "token", k).select(
+        "rank", F.col("item").alias("token"), "estimate"
+    )
 
 
 def tag_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
