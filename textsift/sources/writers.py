@@ -15,3 +15,26 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+
+
+def write_posts(df: DataFrame, path: str, format: str = "parquet", encoding: str = "ISO-8859-1") -> None:
+    """Hands a posts table to the next step, as Parquet or as a headerless CSV export.
+
+    The CSV form matches what the export readers expect: no header, fields
+    quoted when needed with inner quotes doubled, nulls as empty unquoted
+    fields, in the given character encoding (ISO-8859-1 by default).
+    """
+    if format == "parquet":
+        write_table(df, path)
+    elif format == "csv":
+        (
+            df.write.mode("overwrite")
+            .option("header", "false")
+            .option("quote", '"')
+            .option("escape", '"')
+            .option("encoding", encoding)
+            .option("lineSep", "\n")
+            .csv(path)
+        )
+    else:
+        raise ValueError(f"unsupported format: {format}")
