@@ -24,9 +24,9 @@ def validate_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     status, to the quarantine table; returns ``(id, status)`` per record.
     """
     checked = activity.validate_records(posts(spark, tables_dir))
-    path = output_path(spark, "validated_posts")
+    path = output_path(spark, "validated_posts", tables_dir)
     write_table(checked, path, partition_by=["status"])
     stored = spark.read.parquet(path)
-    write_table(stored.filter(F.col("status") == "ok").drop("status"), output_path(spark, "clean_posts"))
-    write_table(stored.filter(F.col("status") != "ok"), output_path(spark, "quarantined_posts"))
+    write_table(stored.filter(F.col("status") == "ok").drop("status"), output_path(spark, "clean_posts", tables_dir))
+    write_table(stored.filter(F.col("status") != "ok"), output_path(spark, "quarantined_posts", tables_dir))
     return stored.select("id", "status")

@@ -37,7 +37,7 @@ def quality_analysis(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Analyses every post and overwrites the analysed posts table."""
     model = fit_language_model(spark, tables_dir)
     analysed = analyse_posts(quality.distinct_posts(posts(spark, tables_dir)), model)
-    path = output_path(spark, "analysed_posts")
+    path = output_path(spark, "analysed_posts", tables_dir)
     write_table(analysed, path)
     return spark.read.parquet(path)
 

@@ -18,15 +18,15 @@ from textsift.sources.writers import write_table
 HELD_OUT_TENTHS = 3
 
 
-def _fit_and_save(spark: SparkSession, samples: DataFrame, name: str) -> DataFrame:
-    path = output_path(spark, name)
+def _fit_and_save(spark: SparkSession, samples: DataFrame, name: str, tables_dir: str) -> DataFrame:
+    path = output_path(spark, name, tables_dir)
     write_table(language.fit(samples), path)
     return spark.read.parquet(path)
 
 
 def fit_language_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trains the language model on the labelled sentences and saves it."""
-    return _fit_and_save(spark, language.training_rows(lang_samples(spark, tables_dir)), "language_model")
+    return _fit_and_save(spark, language.training_rows(lang_samples(spark, tables_dir)), "language_model", tables_dir)
 
 
 def detect_language(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -59,7 +59,7 @@ def language_model_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
     held = F.pmod(F.xxhash64("text"), F.lit(10)) < HELD_OUT_TENTHS
     train = rows.filter(~held)
     test = rows.filter(held).withColumn("_row", F.monotonically_increasing_id())
-    model = _fit_and_save(spark, train, "language_model_training_part")
+    model = _fit_and_save(spark, train, "language_model_training_part", tables_dir)
     predicted = language.detect(test, model, id_col="_row", out_col="predicted")
     return (
         predicted.groupBy(F.col("lang").alias("language"))

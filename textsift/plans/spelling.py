@@ -24,7 +24,7 @@ def _dictionary(spark: SparkSession, tables_dir: str, lower: bool = False) -> Da
 
 def load_spell_dictionary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per term with its total count, written as the dictionary table."""
-    path = output_path(spark, "spell_dictionary")
+    path = output_path(spark, "spell_dictionary", tables_dir)
     write_table(_dictionary(spark, tables_dir), path)
     return spark.read.parquet(path)
 
@@ -116,7 +116,7 @@ def clean_and_prepare(spark: SparkSession, tables_dir: str) -> DataFrame:
     fixed = spelling.correct_texts(kept, _dictionary(spark, tables_dir))
     columns = [c if c != "text" else "corrected" for c in kept.columns]
     cleaned = fixed.select(*[F.col(c).alias("text") if c == "corrected" else F.col(c) for c in columns])
-    path = output_path(spark, "cleaned_posts")
+    path = output_path(spark, "cleaned_posts", tables_dir)
     write_table(cleaned, path)
     return spark.read.parquet(path)
 

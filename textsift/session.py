@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
 import sys
+import tempfile
 import uuid
 
 from pyspark import cloudpickle
@@ -31,9 +33,12 @@ def checkpoint_root(spark: SparkSession) -> str:
         if current.isDefined():
             configured = current.get()
     if not configured:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
+            )
+        # A single-machine session has no executors to share a folder with.
+        configured = tempfile.mkdtemp(prefix="textsift-checkpoints-")
     spark.sparkContext.setCheckpointDir(configured)
     return configured.rstrip("/")
 
@@ -46,8 +51,17 @@ def output_root(spark: SparkSession) -> str:
     return f"{checkpoint_root(spark)}/textsift-output"
 
 
-def output_path(spark: SparkSession, name: str) -> str:
-    return f"{output_root(spark)}/{name}"
+def output_path(spark: SparkSession, name: str, source: str | None = None) -> str:
+    """Folder for the output table ``name``.
+
+    With ``source`` (the folder of the input tables) outputs of different
+    inputs go to different folders: ``<root>/<source name>-<hash>/<name>``.
+    """
+    if source is None:
+        return f"{output_root(spark)}/{name}"
+    base = source.rstrip("/").rsplit("/", 1)[-1] or "tables"
+    digest = hashlib.sha1(source.rstrip("/").encode("utf-8")).hexdigest()[:8]
+    return f"{output_root(spark)}/{base}-{digest}/{name}"
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
