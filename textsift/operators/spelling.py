@@ -162,6 +162,10 @@ def _single_swap(a: Column, b: Column) -> Column:
     )
 
 
+def _sorted_chars(s: Column) -> Column:
+    return F.array_join(F.array_sort(F.regexp_extract_all(s, F.lit("(?s)."), 0)), "")
+
+
 def suggest(
     lookups: DataFrame,
     index: DataFrame,
@@ -179,8 +183,9 @@ def suggest(
     otherwise be packed into very few tasks.  Distances are computed in the
     JVM where possible: Levenshtein distances of 0 and 1 are exact, a distance
     of 2 becomes 1 exactly when the strings differ by one adjacent swap, and
-    only pairs at Levenshtein distance 3 or 4 (which a swap can bring down to
-    2) go to the Python distance function.  A pair reached through several
+    only pairs at Levenshtein distance 3 or 4 whose sorted characters are
+    within 2 edits (so that swaps could bring them down to 2) go to the
+    Python distance function.  A pair reached through several
     keys is scored more than once, which does not change the minimum.
     """
     idx = broadcast_if_small(index)
@@ -195,12 +200,21 @@ def suggest(
         .withColumn("_lev", F.levenshtein("lookup", "term", 2 * max_distance))
         .filter(F.col("_lev") >= 0)
     )
-    exact = (
+    near = pairs.filter(F.col("_lev") <= 2).withColumn(
+        "distance",
         F.when(F.col("_lev") <= 1, F.col("_lev"))
-        .when(F.col("_lev") == 2, F.when(_single_swap(F.col("lookup"), F.col("term")), F.lit(1)).otherwise(F.lit(2)))
-        .otherwise(osa_distance("lookup", "term"))
+        .when(_single_swap(F.col("lookup"), F.col("term")), F.lit(1))
+        .otherwise(F.lit(2)),
+    )
+    # Swaps leave the sorted characters unchanged, so a pair can only come
+    # down to 2 edits if its sorted characters are within 2 edits; only
+    # those pairs reach Python.
+    far = (
+        pairs.filter(F.col("_lev") > 2)
+        .filter(F.levenshtein(_sorted_chars(F.col("lookup")), _sorted_chars(F.col("term")), max_distance) >= 0)
+        .withColumn("distance", osa_distance("lookup", "term"))
     )
-    scored = pairs.withColumn("distance", exact).filter(F.col("distance") <= max_distance)
+    scored = near.unionByName(far).filter(F.col("distance") <= max_distance)
     best = F.min(F.struct("distance", F.negative("count").alias("neg"), "term"))
     return scored.groupBy("lookup").agg(best.alias("_b")).select(
         "lookup", F.col("_b.term").alias("suggestion"), F.col("_b.distance").cast("int").alias("distance")
