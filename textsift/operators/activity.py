@@ -15,13 +15,23 @@ from pyspark.sql import functions as F
 
 from textsift.functions.dates import post_day, post_timestamp
 
-# Id ranges used for the running maximum; each range is one window partition.
-ID_RANGES = 256
+# Rows per id range of the running maximum (each range is one window
+# partition), and the most ranges used.
+ROWS_PER_RANGE = 1_000_000
+MAX_RANGES = 100_000
+
+
+def _range_count(df: DataFrame) -> int:
+    spark = df.sparkSession
+    rows = df.count()
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(1, min(MAX_RANGES, max(partitions, -(-rows // ROWS_PER_RANGE))))
 
 
 def _id_ranges(df: DataFrame, id_col: str, ranges: int) -> DataFrame:
     probs = [i / ranges for i in range(1, ranges)]
-    cuts = df.approxQuantile(id_col, probs, 0.001) if ranges > 1 else []
+    error = min(0.001, 0.25 / ranges)
+    cuts = df.approxQuantile(id_col, probs, error) if ranges > 1 else []
     splits = sorted({float(c) for c in cuts})
     splits = [float("-inf")] + splits + [float("inf")]
     bucketizer = Bucketizer(splits=splits, inputCol="_id_d", outputCol="_range")
@@ -29,18 +39,22 @@ def _id_ranges(df: DataFrame, id_col: str, ranges: int) -> DataFrame:
     return out.drop("_id_d")
 
 
-def flag_late(df: DataFrame, ts_col: str = "ts", id_col: str = "id", ranges: int = ID_RANGES) -> DataFrame:
+def flag_late(df: DataFrame, ts_col: str = "ts", id_col: str = "id", ranges: int | None = None) -> DataFrame:
     """Adds ``late``: the timestamp is earlier than that of some smaller id.
 
     ``df`` holds one row per id; null timestamps are never late and do not
-    count for later rows.
+    count for later rows.  The number of id ranges grows with the rows
+    (about a million per range) unless given.
     """
+    if ranges is None:
+        ranges = _range_count(df)
     ranged = _id_ranges(df, id_col, ranges)
     within = Window.partitionBy("_range").orderBy(id_col).rowsBetween(Window.unboundedPreceding, -1)
     ranged = ranged.withColumn("_prev_max", F.max(ts_col).over(within))
     range_max = ranged.groupBy("_range").agg(F.max(ts_col).alias("_range_max"))
     earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     carry = range_max.withColumn("_carry", F.max("_range_max").over(earlier)).select("_range", "_carry")
+    # One row per range, at most MAX_RANGES rows.
     out = ranged.join(F.broadcast(carry), "_range", "left")
     prior = F.greatest(F.col("_prev_max"), F.col("_carry"))
     late = F.coalesce(F.col(ts_col) < prior, F.lit(False))
