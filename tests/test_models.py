@@ -75,8 +75,8 @@ def test_record_status(spark):
         (5, 5, "Wed Apr 15 09:12:44 PDT 2026", "u", ""),
         (None, 6, "Wed Apr 15 09:12:44 PDT 2026", "u", " "),
     ]
-    df = spark.createDataFrame(rows, "target int, id long, date string, user string, text string")
-    got = sorted((r["id"], r["status"]) for r in activity.validate_records(df).collect())
+    df = spark.createDataFrame([r + (i,) for i, r in enumerate(rows)], "target int, id long, date string, user string, text string, pos long")
+    got = sorted((r["id"], r["status"]) for r in activity.validate_records(df, F.col("pos")).collect())
     assert got == [(1, "ok"), (1, "repeated"), (2, "no_text"), (3, "bad_date"), (4, "no_user"), (5, "bad_target"), (6, "bad_target")]
 
 

@@ -10,7 +10,7 @@ ranges (one value per range) is added as a carry.
 from __future__ import annotations
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from textsift.functions.dates import post_day, post_timestamp
@@ -75,7 +75,7 @@ def daily_volume(posts: DataFrame) -> DataFrame:
     )
 
 
-def record_status(record: DataFrame) -> "F.Column":
+def record_status(record: DataFrame) -> Column:
     return (
         F.when(F.col("text").isNull(), "no_text")
         .when(post_day("date").isNull(), "bad_date")
@@ -85,13 +85,21 @@ def record_status(record: DataFrame) -> "F.Column":
     )
 
 
-def validate_records(posts: DataFrame, id_col: str = "id") -> DataFrame:
+def validate_records(posts: DataFrame, position: Column, id_col: str = "id") -> DataFrame:
     """Every stored record with a status; copies beyond the first are 'repeated'.
 
-    Records of one id are identical, so one is judged and the rest are
-    marked; ``row_number`` runs in windows of one id each.
+    ``position`` tells stored records apart (for a file source, the file and
+    row index).  The judged record of an id is the one at its smallest
+    position, found with a map-side-combined ``min``, and recognised again by
+    a join on ``(id, position)``, a key that is unique per record, so an id
+    copied into a huge share of the rows never lands in one task.
     """
-    w = Window.partitionBy(id_col).orderBy(F.lit(0))
-    numbered = posts.withColumn("_copy", F.row_number().over(w))
-    status = F.when(F.col("_copy") > 1, F.lit("repeated")).otherwise(record_status(posts))
-    return numbered.withColumn("status", status).drop("_copy")
+    tagged = posts.withColumn("_position", position)
+    judged = (
+        tagged.groupBy(id_col)
+        .agg(F.min("_position").alias("_position"))
+        .withColumn("_judged", F.lit(True))
+    )
+    marked = tagged.join(judged, [id_col, "_position"], "left")
+    status = F.when(F.col("_judged").isNull(), F.lit("repeated")).otherwise(record_status(posts))
+    return marked.withColumn("status", status).drop("_position", "_judged")

@@ -157,9 +157,8 @@ def group_entity_spans(token_labels: DataFrame, posts: DataFrame, id_col: str =
     of its words' non-null scores and the post text it covers.  Windows are
     partitioned by post, so each holds the words of one post.
     """
-    # Repeated rows are identical; partitioning by post serves the
-    # de-duplication, the per-word aggregate and the per-post window at once.
-    pieces = token_labels.repartition("id").distinct()
+    # Repeated rows are identical; distinct collapses them map-side.
+    pieces = token_labels.distinct()
     words = pieces.groupBy("id", "word_pos").agg(
         F.min(F.struct("piece_pos", "label", "score")).alias("_first"),
         F.min("char_start").alias("char_start"),

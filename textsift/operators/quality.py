@@ -22,11 +22,11 @@ def distinct_posts(df: DataFrame, id_col: str = "id") -> DataFrame:
     """One record per id.
 
     Records sharing an id are identical copies, so dropping identical rows
-    within each id is exact.  The rows are hash-partitioned on ``id`` and
-    de-duplicated with a hash aggregate inside each partition (no sort), and
-    later joins and windows on ``id`` reuse that partitioning.
+    is exact.  ``distinct`` is a hash aggregate that collapses copies inside
+    each partition before the shuffle, so even an id copied into a third of
+    all rows sends at most one row per partition across the network.
     """
-    return df.repartition(id_col).distinct()
+    return df.distinct()
 
 
 def length_columns(text_col: str = "text") -> dict[str, Column]:

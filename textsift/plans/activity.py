@@ -23,10 +23,12 @@ def validate_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     Writes 'ok' records to the clean posts table and the rest, with their
     status, to the quarantine table; returns ``(id, status)`` per record.
     """
-    checked = activity.validate_records(posts(spark, tables_dir))
+    stored = posts(spark, tables_dir)
+    position = F.struct(F.col("_metadata.file_path"), F.col("_metadata.row_index"))
+    checked = activity.validate_records(stored, position)
     path = output_path(spark, "validated_posts", tables_dir)
     write_table(checked, path, partition_by=["status"])
-    stored = spark.read.parquet(path)
-    write_table(stored.filter(F.col("status") == "ok").drop("status"), output_path(spark, "clean_posts", tables_dir))
-    write_table(stored.filter(F.col("status") != "ok"), output_path(spark, "quarantined_posts", tables_dir))
-    return stored.select("id", "status")
+    written = spark.read.parquet(path)
+    write_table(written.filter(F.col("status") == "ok").drop("status"), output_path(spark, "clean_posts", tables_dir))
+    write_table(written.filter(F.col("status") != "ok"), output_path(spark, "quarantined_posts", tables_dir))
+    return written.select("id", "status")
