@@ -50,18 +50,22 @@ def short_posts(spark: SparkSession, tables_dir: str, below: int = 10) -> DataFr
 
 
 def repetitive_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flags posts with a character other than line feed repeated five or more times in a row."""
     return _per_id(spark, tables_dir, repetitive_chars=T.flag(T.has_repetitive_chars("text")))
 
 
 def url_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flags posts containing 'http' or 'www' (case-sensitive), a hint of a link."""
     return _per_id(spark, tables_dir, has_url=T.flag(T.has_url("text")))
 
 
 def mention_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flags posts containing an at sign, mentions and e-mail addresses alike."""
     return _per_id(spark, tables_dir, has_mention=T.flag(T.has_mention("text")))
 
 
 def mention_only_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flags posts made of a single @name with optional whitespace around it."""
     return _per_id(spark, tables_dir, mention_only=T.flag(T.is_mention_only("text")))
 
 
@@ -76,18 +80,22 @@ def unreadable_posts(spark: SparkSession, tables_dir: str, max_special: int = 5)
 
 
 def digit_heavy_posts(spark: SparkSession, tables_dir: str, ratio: float = 0.3) -> DataFrame:
+    """Flags posts in which more than 30 percent of the code points are ASCII digits."""
     return _per_id(spark, tables_dir, too_many_numbers=T.flag(T.has_too_many_numbers("text", ratio)))
 
 
 def chars_per_word(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Code points per whitespace-separated word of each post; null without words."""
     return _per_id(spark, tables_dir, ratio=T.chars_per_word("text"))
 
 
 def squeeze_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each post with every run of three or more equal word characters shortened to one."""
     return _per_id(spark, tables_dir, squeezed=T.squeeze_repeats("text"))
 
 
 def strip_noise(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each post lower-cased with links, mentions and punctuation removed, before counting words."""
     return _per_id(spark, tables_dir, clean=T.strip_noise("text"))
 
 

@@ -30,10 +30,12 @@ def tokenize_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_bigrams(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
+    """The most frequent pairs of adjacent tokens within posts, stop words kept."""
     return terms.top_ngrams(_token_arrays(spark, tables_dir), 2, k, "bigram")
 
 
 def top_trigrams(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
+    """The most frequent runs of three adjacent tokens within posts, stop words kept."""
     return terms.top_ngrams(_token_arrays(spark, tables_dir), 3, k, "trigram")
 
 

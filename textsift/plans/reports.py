@@ -84,10 +84,12 @@ def approx_length_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def length_histogram(spark: SparkSession, tables_dir: str, bins: int = 50) -> DataFrame:
+    """Fifty equal-width bins of post length in code points, empty bins kept."""
     return prof.histogram(_lengths(spark, tables_dir), "chars", bins)
 
 
 def ratio_histogram(spark: SparkSession, tables_dir: str, bins: int = 50) -> DataFrame:
+    """Fifty equal-width bins of the characters-per-word ratio of posts with words."""
     return prof.histogram(_lengths(spark, tables_dir), "ratio", bins)
 
 
