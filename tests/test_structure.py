@@ -200,3 +200,27 @@ def test_frequent_items_bounds(spark):
     assert all(exact[t] <= e <= exact[t] + total / 50 for t, e in got.items())
     c20 = sorted(exact.values(), reverse=True)[19]
     assert all(t in got for t, n in exact.items() if n > c20 + 2 * total / 50)
+
+
+def test_clusters_equal_union_find(spark):
+    rows = _rand_sets(4, 150) + [(1000 + i, ["s1", "s2", "s3", "s4", "s5"]) for i in range(5)]
+    sets = nd.token_sets(spark.createDataFrame(rows, "id long, tokens array<string>"))
+    got = {r["id"]: (r["cluster_id"], r["cluster_size"]) for r in nd.clusters(sets).collect()}
+    kept = [(i, set(s)) for i, s in rows if len(set(s)) >= 5]
+    parent = {i: i for i, _ in kept}
+
+    def find(x):
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    for (i, a), (j, b) in itertools.combinations(kept, 2):
+        if a == b or len(a & b) / len(a | b) >= 0.8:
+            parent[find(i)] = find(j)
+    groups = {}
+    for i, _ in kept:
+        groups.setdefault(find(i), []).append(i)
+    expected = {i: (min(g), len(g)) for g in groups.values() if len(g) >= 2 for i in g}
+    assert got == expected
+    assert got[1000] == (1000, 5)
