@@ -245,8 +245,15 @@ def correct_texts(
     """
     dictionary = dictionary.select("term", "count")
     dict_small = broadcast_if_small(dictionary.select("term"))
-    with_tokens = posts.withColumn("_tokens", squeezed_tokens(text_col))
-    exploded = with_tokens.select(F.col(id_col).alias("_id"), F.posexplode("_tokens").alias("_pos", "_token"))
+    # Ids are never null; saying so up front gives every branch below the
+    # same filter, so they share one scan and shuffle of the posts.
+    with_tokens = posts.filter(F.col(id_col).isNotNull()).withColumn("_tokens", squeezed_tokens(text_col))
+    # explode_outer keeps Spark from pushing an inferred "has tokens" filter
+    # below the de-duplication, which would stop this branch and the final
+    # join from sharing one scan and shuffle of the posts.
+    exploded = with_tokens.select(
+        F.col(id_col).alias("_id"), F.posexplode_outer("_tokens").alias("_pos", "_token")
+    ).filter(F.col("_token").isNotNull())
     lookup = F.lower("_token") if keep_known else F.col("_token")
     exploded = exploded.withColumn("lookup", lookup)
     if keep_known:
