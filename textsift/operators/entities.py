@@ -83,7 +83,9 @@ def detect_entities(posts: DataFrame, gazetteer: DataFrame, id_col: str = "id",
     table = broadcast_if_small(phrases)
 
     text = T.text_or_empty(text_col)
-    base = posts.withColumn("_text", text)
+    # Ids are never null; stating it (and using explode_outer below) keeps the
+    # branches identical, so they share one scan and shuffle of the posts.
+    base = posts.filter(F.col(id_col).isNotNull()).withColumn("_text", text)
     cores = F.transform(_words(F.col("_text")), _core)
     keyed = base.select(F.col(id_col).alias("_id"), cores.alias("_cores"))
     candidates = None
@@ -93,7 +95,7 @@ def detect_entities(posts: DataFrame, gazetteer: DataFrame, id_col: str = "id",
             F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(F.array().cast("array<int>")),
             lambda i: F.struct(i.alias("pos"), F.array_join(F.slice(F.col("_cores"), i + 1, n), " ").alias("key")),
         )
-        rows = keyed.select("_id", F.explode(grams).alias("g")).select(
+        rows = keyed.select("_id", F.explode_outer(grams).alias("g")).filter(F.col("g").isNotNull()).select(
             "_id", F.col("g.pos").alias("pos"), F.lit(n).alias("n_words"), F.col("g.key").alias("phrase")
         )
         candidates = rows if candidates is None else candidates.unionByName(rows)

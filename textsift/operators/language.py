@@ -100,7 +100,13 @@ def detect(posts: DataFrame, model: DataFrame, id_col: str = "id", text_col: str
     languages = model_languages(model)
     grams_model = broadcast_if_small(model.filter(F.col("gram") != PRIOR_GRAM))
     prior = model.filter(F.col("gram") == PRIOR_GRAM)
-    grams = posts.select(F.col(id_col).alias("_id"), F.explode(char_grams(text_col)).alias("gram"))
+    # Ids are never null; with that filter stated and explode_outer (which
+    # adds no inferred filter), the scoring branch and the final join share
+    # one scan and shuffle of the posts.
+    posts = posts.filter(F.col(id_col).isNotNull())
+    grams = posts.select(F.col(id_col).alias("_id"), F.explode_outer(char_grams(text_col)).alias("gram")).filter(
+        F.col("gram").isNotNull()
+    )
     scores = (
         grams.join(grams_model, "gram")
         .groupBy("_id")
