@@ -115,15 +115,20 @@ def _rebuild_flags(rows: DataFrame) -> DataFrame:
 
 
 def flag_posts_stream(
-    source: DataFrame, table_path: str, checkpoint_path: str, trigger_once: bool = True
+    source: DataFrame,
+    table_path: str,
+    checkpoint_path: str,
+    trigger_once: bool = True,
+    buckets: int = UPSERT_BUCKETS,
 ) -> StreamingQuery:
     """Flags arriving posts and upserts them into the analysed table by id.
 
     The table is bucketed by the normalised text, so a late post with a
     smaller id updates ``is_duplicated`` of the earlier posts sharing its key.
+    More ``buckets`` make each batch rewrite a smaller share of a big table.
     """
     def merge(batch: DataFrame, epoch_id: int) -> None:
-        upsert_buckets(_flag_rows(batch), table_path, "_key", _rebuild_flags)
+        upsert_buckets(_flag_rows(batch), table_path, "_key", _rebuild_flags, buckets)
 
     return _start(
         source.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint_path), trigger_once
@@ -216,7 +221,11 @@ def _rebuild_activity(rows: DataFrame) -> DataFrame:
 
 
 def user_activity_stream(
-    source: DataFrame, table_path: str, checkpoint_path: str, trigger_once: bool = True
+    source: DataFrame,
+    table_path: str,
+    checkpoint_path: str,
+    trigger_once: bool = True,
+    buckets: int = UPSERT_BUCKETS,
 ) -> StreamingQuery:
     """Posts per author and day, exact and kept current as posts arrive.
 
@@ -235,7 +244,7 @@ def user_activity_stream(
     )
 
     def merge(batch: DataFrame, epoch_id: int) -> None:
-        upsert_buckets(batch, table_path, "user", _rebuild_activity)
+        upsert_buckets(batch, table_path, "user", _rebuild_activity, buckets)
 
     return _start(
         counts.writeStream.outputMode("update").foreachBatch(merge).option("checkpointLocation", checkpoint_path),
