@@ -49,3 +49,32 @@ def test_quality_report_equals_row_by_row(spark, data_dir, folder):
     for check, n in expected.items():
         assert got[check][0] == n, check
         assert math.isclose(got[check][1], 100.0 * n / total)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_survival_and_cube_laws(spark, data_dir, folder):
+    from itertools import product
+
+    from textsift.sources.tables import FLAG_COLUMNS
+
+    path = f"{data_dir}/{folder}"
+    distinct_ids = pd.read_parquet(f"{path}/posts.parquet")["id"].nunique()
+    users = reports.survival_by_user(spark, path).toPandas()
+    assert users["posts"].sum() == distinct_ids
+    assert (users["kept"] <= users["posts"]).all()
+
+    flags = reports.analysed_flags(spark, path).toPandas()
+    flagged_any = (flags[FLAG_COLUMNS] == 1).any(axis=1)
+    assert int((~flagged_any).sum()) == int(users["kept"].sum())
+
+    cube = reports.flag_combinations(spark, path).toPandas()
+    cells = {tuple(None if pd.isna(v) else int(v) for v in r[FLAG_COLUMNS]): int(r["n"]) for _, r in cube.iterrows()}
+    assert cells[(None, None, None, None)] == distinct_ids
+    for key, n in cells.items():
+        for i, v in enumerate(key):
+            if v is None:
+                children = [key[:i] + (c,) + key[i + 1:] for c in (0, 1)]
+                assert n == sum(cells.get(k, 0) for k in children), key
+    for combo in product([0, 1], repeat=len(FLAG_COLUMNS)):
+        mask = (flags[FLAG_COLUMNS] == list(combo)).all(axis=1)
+        assert cells.get(combo, 0) == int(mask.sum())
