@@ -1,7 +1,6 @@
 import math
 
 import duckdb
-import pandas as pd
 
 from textsift.sources.tables import SCHEMAS
 

@@ -1,7 +1,6 @@
 """Spelling correction: fixture tokens, exact distance, and completeness of
 the delete-key lookup against brute force."""
 
-import itertools
 import random
 
 import pytest

@@ -6,7 +6,6 @@ import math
 import random
 from collections import Counter
 
-import pytest
 from pyspark.sql import functions as F
 
 from textsift.operators import activity, entities, near_duplicates as nd, sampling, terms, profile

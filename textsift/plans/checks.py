@@ -9,7 +9,6 @@ the shuffle moves a few integers per post rather than the text.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from textsift.functions import text as T
 from textsift.operators.quality import distinct_posts
