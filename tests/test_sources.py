@@ -38,3 +38,17 @@ def test_parquet_round_trip(spark):
     path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/posts"
     write_posts(df, path)
     assert sorted(spark.read.parquet(path).collect(), key=lambda r: r["id"]) == sorted(df.collect(), key=lambda r: r["id"])
+
+
+def test_read_dictionary_file(spark):
+    from textsift.operators.spelling import load_dictionary
+
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # A small frequency list made up for the test, with a repeated term and a bad count.
+    with open(f"{folder}/freq.txt", "w", encoding="utf-8") as f:
+        f.write("the 23135851162\nof 13151942776\nthe 5\ncafé 12\nbroken x1\n")
+    raw = csv_source.read_dictionary(spark, folder)
+    got = {r["term"]: r["count"] for r in load_dictionary(raw).collect()}
+    assert got == {"the": 23135851167, "of": 13151942776, "café": 12}
+    swapped = {r["term"]: r["count"] for r in csv_source.read_dictionary(spark, folder, 1, 0).collect()}
+    assert swapped["23135851162"] is None

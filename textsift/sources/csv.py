@@ -62,3 +62,17 @@ def read_flagged_posts(spark: SparkSession, path: str, quarantine_path: str | No
     """The twelve-column flagged export; records lacking trailing fields are padded with nulls."""
     df = _read(spark, path, FLAGGED_POSTS_SCHEMA)
     return _split(df, [f.name for f in FLAGGED_POSTS_SCHEMA.fields], ["id"], quarantine_path)
+
+
+def read_dictionary(spark: SparkSession, path: str, term_index: int = 0, count_index: int = 1) -> DataFrame:
+    """A space-separated frequency list as ``(term, count)``, one row per line.
+
+    ``term_index`` and ``count_index`` pick the fields; a count that is not
+    an integer reads as null.  Combine repeated terms with
+    ``operators.spelling.load_dictionary``.
+    """
+    raw = spark.read.option("sep", " ").option("header", "false").option("encoding", "UTF-8").csv(path)
+    return raw.select(
+        F.col(raw.columns[term_index]).alias("term"),
+        F.col(raw.columns[count_index]).try_cast("bigint").alias("count"),
+    ).filter(F.col("term").isNotNull())
