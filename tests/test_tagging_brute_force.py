@@ -73,3 +73,31 @@ def test_tags_and_top_nouns(spark, data_dir, folder):
     top = sorted(nouns.items(), key=lambda kv: (-kv[1], kv[0]))[:20]
     got_top = [(r["token"], r["n"]) for r in exploration.top_nouns(spark, path).orderBy("rank").collect()]
     assert got_top == top
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_term_weights_and_ngrams(spark, data_dir, folder):
+    path = f"{data_dir}/{folder}"
+    posts = pd.read_parquet(f"{path}/posts.parquet").drop_duplicates("id")
+    stops = {w.lower() for w in pd.read_parquet(f"{path}/stop_words.parquet")["word"]}
+    docs = [_tokens(t if isinstance(t, str) else "") for t in posts["text"]]
+
+    counts = Counter(
+        t for d in docs for t in d if t.lower() not in stops and not regex.fullmatch("[0-9]+", t)
+    )
+    folded = Counter()
+    for t, n in counts.items():
+        if t.endswith("s") and not t.endswith("ss") and t[:-1] in counts:
+            folded[t[:-1]] += n
+        else:
+            folded[t] += n
+    top = sorted(folded.items(), key=lambda kv: (-kv[1], kv[0]))[:100]
+    got = [(r["token"], r["n"], r["weight"]) for r in exploration.term_weights(spark, path).orderBy("rank").collect()]
+    assert [(t, n) for t, n, _ in got] == top
+    assert all(abs(w - n / top[0][1]) < 1e-12 for _, n, w in got)
+
+    for n, job in ((2, exploration.top_bigrams), (3, exploration.top_trigrams)):
+        grams = Counter(" ".join(d[i:i + n]) for d in docs for i in range(len(d) - n + 1))
+        expected = sorted(grams.items(), key=lambda kv: (-kv[1], kv[0]))[:20]
+        rows = job(spark, path).orderBy("rank").collect()
+        assert [(r[1], r["n"]) for r in rows] == expected
