@@ -92,3 +92,44 @@ def test_suggestions_equal_brute_force(spark):
                 best = key if best is None or key < best else best
         expected = None if best is None else (best[2], best[0])
         assert got.get(w) == expected, w
+
+
+def test_correct_posts_equals_python_corrector(spark, data_dir):
+    import pandas as pd
+    import regex
+
+    from textsift.plans import spelling as plans
+
+    path = f"{data_dir}/sf0.001"
+    raw = pd.read_parquet(f"{path}/spell_dictionary.parquet").dropna(subset=["count"])
+    counts = raw.groupby("term")["count"].sum().to_dict()
+    by_length = {}
+    for t in counts:
+        by_length.setdefault(len(t), []).append(t)
+    # Whitespace set: U+0009-000D, U+001C-0020, U+0085, U+00A0, U+1680, U+2000-200A, U+2028, U+2029, U+202F, U+205F, U+3000.
+    ws = "\t-\r\x1c-\x20\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+    token = regex.compile(f"[^{ws}]+")
+    run3 = regex.compile(r"([\p{L}\p{N}_])\1{2,}")
+    memo = {}
+
+    def fix(tok: str) -> str:
+        tok = run3.sub(r"\1", tok)
+        if tok in counts:
+            return tok
+        if tok not in memo:
+            best = None
+            for n in range(len(tok) - 2, len(tok) + 3):
+                for t in by_length.get(n, []):
+                    d = osa_reference(tok, t)
+                    if d <= 2 and (best is None or (d, -counts[t], t) < best):
+                        best = (d, -counts[t], t)
+            memo[tok] = tok if best is None else best[2]
+        return memo[tok]
+
+    posts = pd.read_parquet(f"{path}/posts.parquet").drop_duplicates("id")
+    expected = {
+        int(i): " ".join(fix(t) for t in token.findall(x if isinstance(x, str) else ""))
+        for i, x in zip(posts["id"], posts["text"])
+    }
+    got = {r["id"]: r["corrected"] for r in plans.correct_posts(spark, path).collect()}
+    assert got == expected
