@@ -3,13 +3,27 @@
 from __future__ import annotations
 
 import os
+import re
+from array import array
 from functools import cache
+from itertools import islice
+from unicodedata import is_normalized
 
-import numpy as np
 from tokenizers import Tokenizer
 
 END_ID = 1
-CACHED_WORDS = 600_000
+CACHED_WORDS = 800_000
+LETTERS_AND_MARKS = re.compile(rb"([a-z\x80-\xff]+)([.,!?;:]*)")
+
+
+def _byte_characters() -> dict[int, int]:
+    """The characters that byte-level vocabularies write for bytes: printable ones as they are, the rest from 256 on."""
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = (byte for byte in range(256) if byte not in printable)
+    return {byte: 256 + i for i, byte in enumerate(others)}
+
+
+BYTE_CHARACTERS = _byte_characters()
 
 
 class WordTokenizer:
@@ -18,21 +32,51 @@ class WordTokenizer:
     Tokenizers that discard white space give a text the ids of its words in a
     row, so each distinct word is encoded once.  For any other tokenizer, and
     for texts that may hold one of its special tokens, whole texts are
-    encoded.  Ids are kept as little-endian 32-bit numbers.
+    encoded.  Where the tokenizer also sets letters apart from punctuation, a
+    word of lower-case letters goes straight to its merge rules, which is
+    several times faster.  Ids are kept as 32-bit numbers, little-endian.
     """
 
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as file:
             self.tokenizer = Tokenizer.from_str(file.read())
+        self.merge_rules = self.tokenizer.model
         self.words: dict[bytes, bytes] = {}
         self.special = [t.content.lower().encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
-        apart = self._encode(["Ab", "cd,", "Ef"])
-        self.by_word = self._encode([" Ab \n cd,\tEf "]) == [b"".join(apart)]
-        self.folds_case = self._encode(["WORD", "É"]) == self._encode(["word", "É"])
+        self.by_word = self._encode([" Ab \n cd,\tEf "]) == [b"".join(self._encode(["Ab", "cd,", "Ef"]))]
+        self.folds_case = self._encode(["WORD", "É"]) == self._encode(["word", "é"])
+        samples = ["straße", "naïveté", "words", "the", "ein", "слово"]
+        self.merges_letters = self.folds_case and all(
+            self._encode([word + mark]) == [self._merge(word.encode()) + self._encode([mark])[0]]
+            for word in samples
+            for mark in (",", "?!", ".")
+        )
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(one.ids, dtype="<u4").tobytes() for one in found]
+        return [array("I", one.ids).tobytes() for one in found]
+
+    def _merge(self, letters: bytes) -> bytes:
+        text = letters.decode() if letters.isascii() else letters.decode("latin-1").translate(BYTE_CHARACTERS)
+        return array("I", [token.id for token in self.merge_rules.tokenize(text)]).tobytes()
+
+    @staticmethod
+    def _plain(text: str) -> bool:
+        return text.isalpha() and text == text.lower() and is_normalized("NFC", text)
+
+    def _learn(self, words: list[bytes]) -> None:
+        rest = []
+        for word in words:
+            found = LETTERS_AND_MARKS.fullmatch(word) if self.merges_letters else None
+            if found:
+                letters, marks = found.groups()
+                if letters.isascii() or self._plain(letters.decode("utf-8")):
+                    if marks and marks not in self.words:
+                        self.words[marks] = self._encode([marks.decode()])[0]
+                    self.words[word] = self._merge(letters) + (self.words[marks] if marks else b"")
+                    continue
+            rest.append(word)
+        self.words.update(zip(rest, self._encode([word.decode("utf-8") for word in rest])))
 
     def ids(self, text: str) -> bytes:
         """The ids of ``text``, four bytes each, without an end token."""
@@ -41,15 +85,14 @@ class WordTokenizer:
         if not self.by_word or any(token in folded for token in self.special):
             return self._encode([text])[0]
         words = (folded if self.folds_case else data).split()
-        known = self.words
         try:
-            return b"".join([known[word] for word in words])
+            return b"".join(map(self.words.__getitem__, words))
         except KeyError:
-            if len(known) > CACHED_WORDS:
-                known.clear()
-            new = [word for word in dict.fromkeys(words) if word not in known]
-            known.update(zip(new, self._encode([word.decode("utf-8") for word in new])))
-            return b"".join([known[word] for word in words])
+            if len(self.words) > CACHED_WORDS:
+                # Words met early are the frequent ones.
+                self.words = dict(islice(self.words.items(), CACHED_WORDS // 2))
+            self._learn([word for word in dict.fromkeys(words) if word not in self.words])
+            return b"".join(map(self.words.__getitem__, words))
 
 
 @cache

@@ -44,9 +44,9 @@ def build(ids: np.ndarray, doc_tokens: np.ndarray) -> bytes:
         padded[: len(bits)] = bits
         counts = np.bitwise_count(padded.reshape(-1, BLOCK_BYTES)).sum(axis=1, dtype=np.uint32)
         ranks = np.concatenate([np.zeros(1, np.uint32), np.cumsum(counts, dtype=np.uint32)])
-        zeros = values[~ones]
+        zeros = values.take(np.flatnonzero(~ones))
         body += [np.array([len(zeros)], "<u4").tobytes(), padded.tobytes(), ranks.astype("<u4").tobytes()]
-        values = np.concatenate([zeros, values[ones]])
+        values = np.concatenate([zeros, values.take(np.flatnonzero(ones))])
     head = MAGIC + np.array([len(ids), planes, len(doc_tokens)], "<u4").tobytes()
     return head + zstandard.ZstdCompressor(level=1).compress(b"".join(body))
 
@@ -129,8 +129,8 @@ class WaveletMatrix:
         for plane, (zeros, bits, _) in enumerate(reversed(self.planes)):
             ones = np.unpackbits(bits, count=self.size, bitorder="little").astype(bool)
             above = np.empty_like(values)
-            above[~ones] = values[:zeros]
-            above[ones] = values[zeros:] | kind(1 << plane)
+            above[np.flatnonzero(~ones)] = values[:zeros]
+            above[np.flatnonzero(ones)] = values[zeros:] | kind(1 << plane)
             values = above
         return values.astype("<u4")
 
