@@ -7,7 +7,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textsift.llm import decontamination, packing, repeats, simhash, toxicity, wavelet
+from textsift.llm import (
+    decontamination,
+    html_text,
+    licenses,
+    packing,
+    pitman_yor,
+    quality,
+    repeats,
+    simhash,
+    toxicity,
+    wavelet,
+)
 from textsift.llm.tables import held_out, read
 from textsift.session import scratch_path
 
@@ -56,3 +67,25 @@ def repeated_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of each document is text found elsewhere, with the digest of what is left."""
     report = repeats.repeat_report(read(spark, tables_dir, "documents"))
     return report.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licences that whole documents or their lines state."""
+    return licenses.scan_licenses(read(spark, tables_dir, "documents"), licenses.default_licenses(spark))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    return html_text.extract_pages(read(spark, tables_dir, "pages"))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality measures of every document and whether it is kept."""
+    return quality.judge_documents(read(spark, tables_dir, "documents"))
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log10 probability of every document; a seventh of the ids, marked ``held_out``, is kept from training."""
+    apart = held_out(F.col("doc_id"), 7, 2)
+    docs = read(spark, tables_dir, "documents").select("doc_id", "text", (~apart).alias("in_training"))
+    return pitman_yor.score_texts(docs, "in_training").select("doc_id", apart.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
