@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StringType, StructType
 
-from textsift.llm.tables import release_shuffles, stored, text_or_empty
+from textsift.llm.tables import Scratch, release_shuffles, stored, text_or_empty
 
 SPAN = 200
 GRAM = 16
@@ -208,13 +208,12 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     ``doc`` is the id (-1 if null) and ``mark`` the text's hash.  The spans of
     a document may overlap and are in no order.
     """
-    spark = docs.sparkSession
     keyed = _keyed(docs)
     long_enough = keyed.filter(F.octet_length("text") >= SPAN)
-    runs = stored(long_enough.mapInPandas(_runs, RUN_COLUMNS), "runs")
+    runs = Scratch(long_enough.mapInPandas(_runs, RUN_COLUMNS), "runs")
     order = ["core", "outer", "doc", "anchor"]
     judged = (
-        runs.repartitionByRange(*order)
+        runs.table.repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .mapInPandas(
             lambda batches: with_neighbours(batches, ["core", "outer"], _judge_runs),
@@ -222,20 +221,20 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
         )
     )
     judged = stored(judged, "shared-runs")
-    release_shuffles(spark)
+    runs.remove()
 
     triple = F.array(*[F.col(name).cast("bigint") for name in ("anchor", "low", "high")])
     singles = judged.filter("single").groupBy("doc", "mark").agg(F.collect_list(triple).alias("runs"))
-    strings = stored(
+    strings = Scratch(
         long_enough.join(singles, ["doc", "mark"]).mapInPandas(
             _strings, "doc bigint, mark int, name bigint, anchor bigint, back int"
         ),
         "strings",
     )
-    release_shuffles(spark)
+    release_shuffles(docs.sparkSession)
     order = ["name", "doc", "anchor", "back"]
     found = stored(
-        strings.repartitionByRange(*order)
+        strings.table.repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .mapInPandas(
             lambda batches: with_neighbours(batches, ["name"], _judge_strings),
@@ -243,7 +242,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
         ),
         "repeated-strings",
     )
-    release_shuffles(spark)
+    strings.remove()
     # Equal names on both sides of a range limit meet here: two rows a task at most.
     across = found.filter("not twice").join(
         found.groupBy("name").agg(F.count("*").alias("n")).filter("n > 1").select("name"), "name", "left_semi"

@@ -26,9 +26,23 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     Later stages then neither recompute it nor depend on the executors that
     made it.
     """
-    path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return Scratch(df, name).table
+
+
+class Scratch:
+    """A table in the shared scratch folder that can be given up before the job ends."""
+
+    def __init__(self, df: DataFrame, name: str):
+        self.spark = df.sparkSession
+        self.path = scratch_path(self.spark, name)
+        df.write.parquet(self.path)
+        self.table = self.spark.read.schema(df.schema).parquet(self.path)
+
+    def remove(self) -> None:
+        """Deletes the folder that this object wrote, and lets go of finished shuffles."""
+        folder = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.path)
+        folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+        release_shuffles(self.spark)
 
 
 def release_shuffles(spark: SparkSession) -> None:
