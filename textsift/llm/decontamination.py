@@ -157,7 +157,8 @@ def latent_space(docs: DataFrame, items: list[list[bytes]], vocabulary: dict[byt
         .mapInPandas(sums, "word int, df bigint, " + ", ".join(f"{column} double" for column in columns))
         .groupBy("word")
         .agg(F.sum("df").alias("df"), *[F.sum(column).alias(column) for column in columns])
-        .toPandas()  # one row per word of the benchmark
+        .toArrow()  # one row per word of the benchmark
+        .to_pandas()
     )
     total, frequency = np.zeros((len(vocabulary) + 1, rank)), np.zeros(len(vocabulary) + 1, np.int64)
     total[found["word"]] = found[columns]

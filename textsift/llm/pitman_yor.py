@@ -28,7 +28,7 @@ from textsift.llm.tables import ascii_lower_words, stored, text_or_empty
 
 DISHES = 8_000
 CONTEXTS = 128
-FREQUENT = 250_000
+FREQUENT = 100_000
 SWEEPS, BURN_IN = 16, 6
 STRENGTH = 1.0
 END = b"\n"
@@ -135,7 +135,7 @@ def count_seats(texts: DataFrame, vocabulary: Vocabulary) -> tuple[np.ndarray, n
         seen = np.flatnonzero(total)
         yield pd.DataFrame({"cell": seen, "n": total[seen]})
 
-    cells = texts.mapInPandas(count, "cell int, n bigint").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
+    cells = texts.mapInPandas(count, "cell int, n bigint").groupBy("cell").agg(F.sum("n").alias("n")).toArrow().to_pandas()
     cells = cells.sort_values("cell")  # the sampler's draws depend on the order
     context, dish = np.divmod(cells["cell"].to_numpy(np.int64), vocabulary.n_dishes)
     return context, dish, cells["n"].to_numpy(np.int64)
@@ -154,7 +154,7 @@ def score_texts(docs: DataFrame, in_training: str) -> DataFrame:
     spark = docs.sparkSession
     training = docs.filter(F.col(in_training)).select(text_or_empty())
     words = stored(count_words(training), "word-counts")
-    frequent = words.orderBy(F.desc("n"), "word").limit(FREQUENT).toPandas()
+    frequent = words.orderBy(F.desc("n"), "word").limit(FREQUENT).toArrow().to_pandas()
     vocabulary = Vocabulary([bytes(word) for word in frequent["word"]], frequent["n"].tolist())
     totals = words.agg(F.count("*").alias("v"), F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count_if(F.col("n") == 1).alias("once"), F.count_if(F.col("n") == 2).alias("twice")).first()
     scale = float(totals["n"] + totals["v"] + 1)
