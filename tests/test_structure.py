@@ -8,6 +8,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from textsift.operators.components import connected_components
 from textsift.operators import activity, entities, near_duplicates as nd, sampling, terms, profile
 
 
@@ -47,12 +48,15 @@ def test_similar_pairs_equal_brute_force(spark):
 
 
 def test_components_follow_long_chains(spark):
-    # A path 1-2-...-40 and a separate pair; labels must reach the far end.
-    edges = [(i, i + 1) for i in range(1, 40)] + [(100, 101)]
-    labels = nd.connected_components(spark.createDataFrame(edges, "a long, b long"))
+    # Chains of 1,000 nodes whose ids run up, down, down after the first, and at random; and a pair.
+    n = 1000
+    mixed = random.Random(5).sample(range(1, n + 1), n)
+    chains = [list(range(1, n + 1)), list(range(n, 0, -1)), [1, *range(n, 1, -1)], mixed]
+    edges = [(10_000 * k + a, 10_000 * k + b) for k, c in enumerate(chains) for a, b in zip(c, c[1:])]
+    edges += [(90_000, 90_001), (90_001, 90_001), (None, 5)]
+    labels = connected_components(spark.createDataFrame(edges, "a long, b long"))
     got = {r["node"]: r["label"] for r in labels.collect()}
-    assert all(got[i] == 1 for i in range(1, 41))
-    assert got[100] == got[101] == 100
+    assert got == {10_000 * k + i: 10_000 * k + 1 for k in range(4) for i in range(1, n + 1)} | {90_000: 90_000, 90_001: 90_000}
 
 
 def test_late_flag_equals_running_max(spark):

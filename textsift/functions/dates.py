@@ -15,25 +15,15 @@ from textsift.functions import patterns as P
 def post_timestamp(c: Column | str) -> Column:
     """Local timestamp of a post, or null when the text does not parse.
 
-    The shape is checked with a regex; ``try_to_timestamp`` then rejects
-    dates that do not exist (Feb 30), both without raising under ANSI mode.
+    The shape is checked with a regex; dates that do not exist (Feb 30) give
+    null as well.  No time zone takes part, so hours that a zone skips stay.
     """
     d = F.col(c) if isinstance(c, str) else c
-    shaped = d.rlike(P.POST_DATE)
-    normalized = F.concat_ws(
-        " ",
-        F.regexp_extract(d, P.POST_DATE, 6),
-        F.regexp_extract(d, P.POST_DATE, 1),
-        F.regexp_extract(d, P.POST_DATE, 2),
-        F.concat_ws(
-            ":",
-            F.regexp_extract(d, P.POST_DATE, 3),
-            F.regexp_extract(d, P.POST_DATE, 4),
-            F.regexp_extract(d, P.POST_DATE, 5),
-        ),
-    )
-    parsed = F.try_to_timestamp(normalized, F.lit("yyyy MMM dd HH:mm:ss"))
-    return F.when(d.isNotNull() & shaped, parsed).cast("timestamp_ntz")
+    part = lambda i: F.regexp_extract(d, P.POST_DATE, i)
+    month = F.array_position(F.array(*[F.lit(name) for name in P.MONTHS]), part(1))
+    numbers = [part(i).try_cast("int") for i in (2, 3, 4, 5)]
+    parsed = F.try_make_timestamp_ntz(part(6).try_cast("int"), month.cast("int"), *numbers)
+    return F.when(d.isNotNull() & d.rlike(P.POST_DATE), parsed)
 
 
 def post_day(c: Column | str) -> Column:

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from textsift.functions.dates import post_timestamp
 from textsift.operators import activity, quality
 from textsift.session import output_path
 from textsift.sources.tables import posts
@@ -17,6 +18,21 @@ def daily_post_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
     return activity.daily_volume(base)
 
 
+def posts_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Posts per author, weekday (1 is Monday) and hour, to spot accounts that post around the clock.
+
+    ``active_hours`` counts the hours of the day in which the author ever
+    posted.  Posts without a readable date are counted under a null weekday
+    and hour.
+    """
+    when = post_timestamp("date")
+    base = quality.distinct_posts(posts(spark, tables_dir).select("id", "date", "user"))
+    timed = base.select("user", (F.weekday(when) + 1).alias("weekday"), F.hour(when).alias("hour"))
+    counts = timed.groupBy("user", "weekday", "hour").agg(F.count("*").alias("posts"))
+    own = Window.partitionBy("user")  # 169 rows at most
+    return counts.withColumn("active_hours", F.size(F.collect_set("hour").over(own)))
+
+
 def validate_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Routes each stored record to the clean table or to quarantine with a reason.
 

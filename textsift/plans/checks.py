@@ -44,7 +44,7 @@ def short_posts(spark: SparkSession, tables_dir: str, below: int = 10) -> DataFr
     return distinct_posts(
         posts(spark, tables_dir)
         .filter(T.is_short("text", below))
-        .select("id", "text", T.char_count("text").cast("int").alias("chars"))
+        .select("id", T.text_or_empty("text").alias("text"), T.char_count("text").cast("int").alias("chars"))
     )
 
 

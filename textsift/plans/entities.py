@@ -6,13 +6,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from textsift.functions.text import text_or_empty
 from textsift.operators import entities, quality
 from textsift.sources.tables import gazetteer, posts, token_labels
 
 
 def sensitive_entity_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every post with the list of known names found in it."""
-    base = quality.distinct_posts(posts(spark, tables_dir).select("id", "text"))
+    base = quality.distinct_posts(posts(spark, tables_dir).select("id", text_or_empty("text").alias("text")))
     return entities.detect_entities(base, gazetteer(spark, tables_dir)).select("id", "text", "predicted_labels")
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textsift.operators import language, quality
-from textsift.session import output_path
+from textsift.session import output_path, scratch_path
 from textsift.sources.tables import lang_samples, posts
 from textsift.sources.writers import write_table
 
@@ -18,15 +18,18 @@ from textsift.sources.writers import write_table
 HELD_OUT_TENTHS = 3
 
 
-def _fit_and_save(spark: SparkSession, samples: DataFrame, name: str, tables_dir: str) -> DataFrame:
-    path = output_path(spark, name, tables_dir)
+def _fitted(spark: SparkSession, samples: DataFrame) -> DataFrame:
+    # A folder of its own, so that no later job replaces it before it is read.
+    path = scratch_path(spark, "language-model")
     write_table(language.fit(samples), path)
     return spark.read.parquet(path)
 
 
 def fit_language_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trains the language model on the labelled sentences and saves it."""
-    return _fit_and_save(spark, language.training_rows(lang_samples(spark, tables_dir)), "language_model", tables_dir)
+    model = _fitted(spark, language.training_rows(lang_samples(spark, tables_dir)))
+    write_table(model, output_path(spark, "language_model", tables_dir))
+    return model
 
 
 def detect_language(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -59,7 +62,7 @@ def language_model_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
     held = F.pmod(F.xxhash64("text"), F.lit(10)) < HELD_OUT_TENTHS
     train = rows.filter(~held)
     test = rows.filter(held).withColumn("_row", F.monotonically_increasing_id())
-    model = _fit_and_save(spark, train, "language_model_training_part", tables_dir)
+    model = _fitted(spark, train)
     predicted = language.detect(test, model, id_col="_row", out_col="predicted")
     return (
         predicted.groupBy(F.col("lang").alias("language"))

@@ -17,7 +17,9 @@ from textsift.operators.quality import (
     keep_condition,
     length_columns,
 )
+from textsift.session import scratch_path
 from textsift.sources.tables import FLAG_COLUMNS, posts
+from textsift.sources.writers import write_table
 
 
 def _lengths(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -239,6 +241,29 @@ def top_mentions(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame
     return prof.top_k(counts, k, [F.desc("posts"), F.asc("handle")]).select("rank", "handle", "posts", "mentions")
 
 
+def handle_mention_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Edges from authors to the handles they mention, to find accounts many authors mention.
+
+    ``posts`` and ``mentions`` count the author's; ``authors`` is the number
+    of authors who mention the handle anywhere.
+    """
+    stored = posts(spark, tables_dir)
+    authors = distinct_posts(stored.select("id", "user").filter(F.col("user").isNotNull()))
+    edges = (
+        terms.mentions(stored)
+        .join(authors, "id")
+        .groupBy("user", "handle")
+        .agg(F.count("*").alias("posts"), F.sum("occurrences").cast("bigint").alias("mentions"))
+    )
+    # Written first, so that the join on a handle that everyone mentions can be split.
+    path = scratch_path(spark, "mention-edges")
+    write_table(edges, path)
+    edges = spark.read.parquet(path)
+    path = scratch_path(spark, "mentioned-handles")
+    write_table(edges.groupBy("handle").agg(F.count("*").alias("authors")), path)
+    return edges.join(spark.read.parquet(path), "handle").select("user", "handle", "posts", "mentions", "authors")
+
+
 # Reference SQL (DuckDB dialect) stating what the jobs above return.
 _WS = "\\t-\\r\\x{1c}-\\x{20}\\x{85}\\x{a0}\\x{1680}\\x{2000}-\\x{200a}\\x{2028}\\x{2029}\\x{202f}\\x{205f}\\x{3000}"
 _LENGTHS = f"""

@@ -9,6 +9,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from textsift.functions.text import text_or_empty
 from textsift.operators import quality, sampling, spelling
 from textsift.operators.profile import top_k
 from textsift.session import broadcast_if_small, output_path
@@ -67,7 +68,7 @@ def correction_examples(spark: SparkSession, tables_dir: str, n: int = 5) -> Dat
 
 def keep_known_correction(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Second corrector: words known in any case stay; others take the closest term."""
-    base = quality.distinct_posts(posts(spark, tables_dir).select("id", "text"))
+    base = quality.distinct_posts(posts(spark, tables_dir).select("id", text_or_empty("text").alias("text")))
     fixed = spelling.correct_texts(base, _dictionary(spark, tables_dir, lower=True), keep_known=True)
     return fixed.select("id", "text", "corrected")
 
@@ -79,7 +80,7 @@ def dictionary_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     joined = counts.join(terms, "token", "left")
     known = F.col("_known").isNotNull()
     return joined.agg(
-        F.sum("n").cast("bigint").alias("tokens"),
+        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("tokens"),
         F.coalesce(F.sum(F.when(known, F.col("n"))), F.lit(0)).cast("bigint").alias("known"),
         F.count("*").alias("distinct_tokens"),
         F.count_if(known).alias("distinct_known"),

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import hashlib
 import sys
-import tempfile
 import uuid
 
 from pyspark import cloudpickle
@@ -22,7 +21,7 @@ OUTPUT_DIR_CONF = "spark.textsift.outputDir"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder named by ``spark.checkpoint.dir``, or one in the session's warehouse.
 
     Jobs cut long lineages and write intermediate tables there, because it
     is reachable from every executor and survives the loss of any of them.
@@ -33,12 +32,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         if current.isDefined():
             configured = current.get()
     if not configured:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError(
-                "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
-            )
-        # A single-machine session has no executors to share a folder with.
-        configured = tempfile.mkdtemp(prefix="textsift-checkpoints-")
+        # Tables are written to the warehouse too, so all executors share it.
+        configured = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/textsift-checkpoints"
     spark.sparkContext.setCheckpointDir(configured)
     return configured.rstrip("/")
 

@@ -7,6 +7,10 @@ replaces the previous attempt instead of appending to it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# The last code point of encodings that cannot write every character.
+LAST_CHARACTER = {"ISO-8859-1": 0xFF, "US-ASCII": 0x7F}
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
@@ -22,13 +26,23 @@ def write_posts(df: DataFrame, path: str, format: str = "parquet", encoding: str
 
     The CSV form matches what the export readers expect: no header, fields
     quoted when needed with inner quotes doubled, nulls as empty unquoted
-    fields, in the given character encoding (ISO-8859-1 by default).
+    fields, in the given character encoding (ISO-8859-1 by default).  A
+    character that the encoding lacks stops the write instead of being lost.
     """
     if format == "parquet":
         write_table(df, path)
     elif format == "csv":
+        last = LAST_CHARACTER.get(encoding.upper())
+        checked = {
+            name: F.when(
+                F.col(name).rlike(f"[^\\x00-\\x{{{last:x}}}]"),
+                F.raise_error(F.concat(F.lit(f"{encoding} lacks a character of {name}: "), F.col(name))),
+            ).otherwise(F.col(name))
+            for name, kind in df.dtypes
+            if last and kind == "string"
+        }
         (
-            df.write.mode("overwrite")
+            df.withColumns(checked).write.mode("overwrite")
             .option("header", "false")
             .option("quote", '"')
             .option("escape", '"')
