@@ -118,7 +118,7 @@ FROM posts
 EMPTY_POSTS_SQL = f"SELECT DISTINCT id FROM posts WHERE length({_T}) = 0"
 
 SHORT_POSTS_SQL = f"""
-SELECT DISTINCT id, text, CAST(length({_T}) AS INTEGER) AS chars
+SELECT DISTINCT id, coalesce(text, '') AS text, CAST(length({_T}) AS INTEGER) AS chars
 FROM posts WHERE length({_T}) < 10
 """
 
