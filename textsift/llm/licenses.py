@@ -14,20 +14,22 @@ from pyspark.sql import functions as F
 
 from textsift.llm.tables import text_or_empty
 
-# Spellings that licence texts use for one another, as pattern and common form.
+# Spellings that licence texts use for one another, with their common form, applied in this order.
 EQUIVALENT = [
-    (r"\bsub-?licen[cs]", "sublicens"),
-    (r"\blicenc", "licens"),
-    (r"\bauthoris", "authoriz"),
-    (r"\borganis", "organiz"),
-    (r"\brecognis", "recogniz"),
-    (r"\bfavour", "favor"),
-    (r"\bmerchantibility\b", "merchantability"),
-    (r"\bnon-?commercial", "noncommercial"),
-    (r"\bper ?cent\b", "percent"),
-    (r"\bcopyright (holder|owner)", "copyright holder"),
-    (r"\bhttps?://", ""),
-    (r"©|\(c\)", "copyright"),
+    ("licenc", "licens"),
+    ("sub-licens", "sublicens"),
+    ("authoris", "authoriz"),
+    ("organis", "organiz"),
+    ("recognis", "recogniz"),
+    ("favour", "favor"),
+    ("merchantibility", "merchantability"),
+    ("non-commercial", "noncommercial"),
+    ("per cent", "percent"),
+    ("copyright owner", "copyright holder"),
+    ("https://", ""),
+    ("http://", ""),
+    ("©", "copyright"),
+    ("(c)", "copyright"),
 ]
 
 PERMISSION = (
@@ -97,8 +99,8 @@ def known_texts() -> list[tuple[str, str]]:
 def canonical(text: Column) -> Column:
     """``text`` without the differences that do not change a licence."""
     out = F.regexp_replace(F.lower(text), r"(?m)^\W*(copyright|©|\(c\)|all rights reserved)\b[^\n]*$", " ")
-    for pattern, common in EQUIVALENT:
-        out = F.regexp_replace(out, pattern, common)
+    for spelling, common in EQUIVALENT:
+        out = F.replace(out, F.lit(spelling), F.lit(common))
     words = F.trim(F.regexp_replace(out, r"[^\p{L}\p{N}]+", " "))
     return F.regexp_replace(words, OPENING, "")
 
