@@ -96,23 +96,30 @@ def known_texts() -> list[tuple[str, str]]:
     return TEXTS + notices + [(licence, f"SPDX-License-Identifier: {licence}") for licence in NAMES]
 
 
-def canonical(text: Column) -> Column:
-    """``text`` without the differences that do not change a licence."""
+def canonical_lines(text: Column) -> Column:
+    """The lines of ``text`` that have words, without the differences that do not change a licence."""
     out = F.regexp_replace(F.lower(text), r"(?m)^\W*(copyright|©|\(c\)|all rights reserved)\b[^\n]*$", " ")
     for spelling, common in EQUIVALENT:
         out = F.replace(out, F.lit(spelling), F.lit(common))
-    words = F.trim(F.regexp_replace(out, r"[^\p{L}\p{N}]+", " "))
-    return F.regexp_replace(words, OPENING, "")
+    words = F.regexp_replace(out, r"[^\p{L}\p{N}\n]+", " ")
+    return F.filter(F.transform(F.split(words, "\n"), lambda line: F.trim(line)), lambda line: line != "")
+
+
+def digest(words: Column) -> Column:
+    """Digest of a canonical line or text, whatever introduces the name of its licence."""
+    return F.sha2(F.regexp_replace(words, OPENING, ""), 256)
 
 
 def digests(known: DataFrame) -> DataFrame:
     """``(digest, license)`` for ``known (license, text)``; a text known under several names takes the first."""
-    named = known.select("license", canonical(F.col("text")).alias("text")).filter("text <> ''")
-    return named.groupBy(F.sha2("text", 256).alias("digest")).agg(F.min("license").alias("license"))
+    named = known.select("license", F.array_join(canonical_lines(F.col("text")), " ").alias("words")).filter("words <> ''")
+    return named.groupBy(digest(F.col("words")).alias("digest")).agg(F.min("license").alias("license"))
 
 
 def default_licenses(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame(known_texts(), "license string, text string")
+    """``known_texts`` as a table."""
+    rows = [F.struct(F.lit(licence).alias("license"), F.lit(text).alias("text")) for licence, text in known_texts()]
+    return spark.range(1).select(F.inline(F.array(*rows)))
 
 
 def scan_licenses(docs: DataFrame, known: DataFrame) -> DataFrame:
@@ -126,14 +133,11 @@ def scan_licenses(docs: DataFrame, known: DataFrame) -> DataFrame:
     found = digests(known)
     # As many entries as the licence table has texts.
     table = found.agg(F.map_from_entries(F.collect_list(F.struct("digest", "license"))).alias("known")).first()["known"]
-    longest = known.agg(F.max(F.length("text"))).first()[0] or 0
     lookup = F.create_map(*[F.lit(x) for pair in sorted(table.items()) for x in pair]) if table else F.lit(None).cast("map<string,string>")
-    texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), text_or_empty())
-    # No line of more than twice the longest known text can have its canonical form.
-    lines = F.filter(F.split("text", "\n"), lambda line: (line != "") & (F.length(line) <= 2 * longest + 100))
-    named = F.transform(lines, lambda line: F.try_element_at(lookup, F.sha2(canonical(line), 256)))
+    texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), canonical_lines(text_or_empty()).alias("lines"))
+    named = F.transform("lines", lambda line: F.try_element_at(lookup, digest(line)))
     notices = F.array_sort(F.array_distinct(F.array_compact(named)))
-    keyed = texts.select("doc_id", F.sha2(canonical(F.col("text")), 256).alias("text_digest"), notices.alias("notices"))
+    keyed = texts.select("doc_id", digest(F.array_join("lines", " ")).alias("text_digest"), notices.alias("notices"))
     return keyed.join(F.broadcast(found), F.col("text_digest") == F.col("digest"), "left").select(
         "doc_id", "text_digest", "license", "notices"
     )
