@@ -4,16 +4,16 @@ Sources are streaming DataFrames of the ``posts`` schema (for example a
 folder that receives Parquet files).  Every job writes through a checkpoint
 location, so a restart after a stop resumes from the last committed batch.
 
-Tables updated in place (upserts) are partitioned into hash buckets of their
-key.  Each micro-batch recomputes only the buckets its rows touch, from the
-stored rows of those buckets plus the new rows, and replaces just those
-buckets (dynamic partition overwrite).  Recomputing a bucket is idempotent, so
-a batch replayed after a failure yields the same table.
+Tables whose rows change later hold one folder per micro-batch with the rows
+that it adds or changes.  Their ``read_`` functions return the newest state of
+each row.  A batch never touches what earlier batches wrote, and one that is
+repeated after a stop replaces only its own folder.  ``compact`` writes the
+current rows to a new table, which the stream can continue.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,10 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from textsift.functions import text as T
 from textsift.functions.dates import post_day
 from textsift.operators import quality
-from textsift.session import checkpoint_root
-
-# Hash buckets of an upserted table; a batch rewrites only the buckets it touches.
-UPSERT_BUCKETS = 64
+from textsift.sources.writers import write_table
 
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -42,43 +39,22 @@ def _start(writer, trigger_once: bool) -> StreamingQuery:
     return writer.start()
 
 
-def _table_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath) and len(fs.listStatus(hpath)) > 0
+def write_batch(batch: DataFrame, table_path: str, checkpoint_path: str, number: int) -> None:
+    """Writes a micro-batch to its own folder of the table, replacing an attempt that was cut short.
+
+    Batches are numbered per checkpoint, so the folder names both.
+    """
+    stream = hashlib.sha1(checkpoint_path.rstrip("/").encode()).hexdigest()[:8]
+    write_table(batch, f"{table_path}/batch={stream}-{number}")
 
 
-def upsert_buckets(
-    batch: DataFrame,
-    table_path: str,
-    bucket_key: str,
-    rebuild: Callable[[DataFrame], DataFrame],
-    buckets: int = UPSERT_BUCKETS,
-) -> None:
-    """Merges ``batch`` into the bucketed table at ``table_path``.
-
-    ``rebuild`` maps all rows of the touched buckets (stored and new, with a
-    ``_bucket`` column) to their new content.  The merged rows are written to
-    the checkpoint folder first, because a table cannot be overwritten while
-    it is being read.
+def compact(current: DataFrame, table_path: str) -> None:
+    """Starts a new table at ``table_path`` with the ``current`` rows of an old one.
+
+    Stop the stream first, then start it again with its old checkpoint and
+    the new table; the old table can be deleted after that.
     """
-    spark = batch.sparkSession
-    spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
-    fresh = batch.withColumn("_bucket", F.pmod(F.xxhash64(F.col(bucket_key)), F.lit(buckets)).cast("int"))
-    if _table_exists(spark, table_path):
-        touched = fresh.select("_bucket").distinct()
-        stored = spark.read.parquet(table_path).join(F.broadcast(touched), "_bucket", "left_semi")
-        combined = stored.unionByName(fresh, allowMissingColumns=True)
-    else:
-        combined = fresh
-    merged = rebuild(combined).checkpoint()
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("_bucket")
-        .parquet(table_path)
-    )
+    current.write.parquet(f"{table_path}/batch=compacted")
 
 
 def _flag_rows(df: DataFrame) -> DataFrame:
@@ -87,7 +63,6 @@ def _flag_rows(df: DataFrame) -> DataFrame:
         "text",
         *[c.alias(n) for n, c in quality.length_columns("text").items()],
         *[c.alias(n) for n, c in quality.flag_columns("text").items()],
-        T.dedup_key("text").alias("_key"),
     )
 
 
@@ -104,39 +79,27 @@ STREAM_FLAG_COLUMNS = [
 ]
 
 
-def _rebuild_flags(rows: DataFrame) -> DataFrame:
-    # One row per id; is_duplicated against the smallest id of each key.  All
-    # rows of a key share a bucket, so the smallest id is known within it.
-    distinct = rows.dropDuplicates(["id"]).drop("is_duplicated")
-    firsts = distinct.groupBy("_key").agg(F.min("id").alias("_first"))
-    return distinct.join(firsts, "_key").withColumn(
-        "is_duplicated", T.flag(F.col("id") != F.col("_first"))
-    ).drop("_first")
-
-
 def flag_posts_stream(
-    source: DataFrame,
-    table_path: str,
-    checkpoint_path: str,
-    trigger_once: bool = True,
-    buckets: int = UPSERT_BUCKETS,
+    source: DataFrame, table_path: str, checkpoint_path: str, trigger_once: bool = True
 ) -> StreamingQuery:
-    """Flags arriving posts and upserts them into the analysed table by id.
+    """Flags arriving posts; ``read_flag_table`` returns the analysed table, one row per id."""
 
-    The table is bucketed by the normalised text, so a late post with a
-    smaller id updates ``is_duplicated`` of the earlier posts sharing its key.
-    More ``buckets`` make each batch rewrite a smaller share of a big table.
-    """
-    def merge(batch: DataFrame, epoch_id: int) -> None:
-        upsert_buckets(_flag_rows(batch), table_path, "_key", _rebuild_flags, buckets)
+    def write(batch: DataFrame, number: int) -> None:
+        write_batch(_flag_rows(batch), table_path, checkpoint_path, number)
 
     return _start(
-        source.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint_path), trigger_once
+        source.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_path), trigger_once
     )
 
 
 def read_flag_table(spark: SparkSession, table_path: str) -> DataFrame:
-    return spark.read.parquet(table_path).select(*STREAM_FLAG_COLUMNS)
+    """The analysed posts so far.
+
+    ``is_duplicated`` is decided here, because a late post with a smaller id
+    changes it for earlier posts of the same text.
+    """
+    rows = spark.read.parquet(table_path).select([name for name in STREAM_FLAG_COLUMNS if name != "is_duplicated"])
+    return quality.flag_duplicates(quality.distinct_posts(rows)).select(*STREAM_FLAG_COLUMNS)
 
 
 def drop_repeated_records_stream(
@@ -216,23 +179,15 @@ def quality_counts_stream(
     return [q1, q2]
 
 
-def _rebuild_activity(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("user", "day", "_bucket").agg(F.max("posts").alias("posts"))
-
-
 def user_activity_stream(
-    source: DataFrame,
-    table_path: str,
-    checkpoint_path: str,
-    trigger_once: bool = True,
-    buckets: int = UPSERT_BUCKETS,
+    source: DataFrame, table_path: str, checkpoint_path: str, trigger_once: bool = True
 ) -> StreamingQuery:
     """Posts per author and day, exact and kept current as posts arrive.
 
-    Ids are de-duplicated in state, counts per ``(user, day)`` are streaming
-    state updated each batch, and updated rows are upserted into the table,
-    bucketed by user.  An author with a tenth of all posts is one state row
-    per day.
+    Ids are de-duplicated in state, and counts per ``(user, day)`` are
+    streaming state.  Each batch writes the counts it changed, and
+    ``read_activity_table`` returns the newest.  An author with a tenth of all
+    posts is one state row per day.
     """
     _use_disk_state(source.sparkSession)
     counts = (
@@ -243,10 +198,15 @@ def user_activity_stream(
         .agg(F.count("*").alias("posts"))
     )
 
-    def merge(batch: DataFrame, epoch_id: int) -> None:
-        upsert_buckets(batch, table_path, "user", _rebuild_activity, buckets)
+    def write(batch: DataFrame, number: int) -> None:
+        write_batch(batch, table_path, checkpoint_path, number)
 
     return _start(
-        counts.writeStream.outputMode("update").foreachBatch(merge).option("checkpointLocation", checkpoint_path),
+        counts.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint_path),
         trigger_once,
     )
+
+
+def read_activity_table(spark: SparkSession, table_path: str) -> DataFrame:
+    """Posts per author and day so far; counts only grow, so the largest is the newest."""
+    return spark.read.parquet(table_path).groupBy("user", "day").agg(F.max("posts").alias("posts"))
