@@ -156,21 +156,19 @@ def value_counts(df: DataFrame, col: str, k: int | None = None) -> DataFrame:
 def character_inventory(posts: DataFrame, text_col: str = "text") -> DataFrame:
     """Every distinct code point with its total occurrences and posts holding it.
 
-    ``posts`` holds one row per post.  Each post contributes one row per
-    distinct character with its count in that post, and the aggregate over
-    characters is combined map-side, so the shuffle holds at most one row per
+    ``posts`` holds one row per post.  Occurrences and the distinct characters
+    of each post are summed map-side, so the shuffle holds at most one row per
     character and partition.
     """
     chars = F.regexp_extract_all(T.text_or_empty(text_col), F.lit("(?s)."), 0)
-    per_post = posts.select(chars.alias("_chars")).select(
-        F.explode(F.array_distinct("_chars")).alias("ch"), "_chars"
-    )
-    per_post = per_post.select(
-        "ch", (F.size("_chars") - F.size(F.array_remove("_chars", F.col("ch")))).alias("_occ")
-    )
+    texts = posts.select(chars.alias("_chars"))
+    occurrences = F.struct(F.lit(1).alias("n"), F.lit(0).alias("posts"), F.col("_chars").alias("chars"))
+    distinct = F.struct(F.lit(0).alias("n"), F.lit(1).alias("posts"), F.array_distinct("_chars").alias("chars"))
     return (
-        per_post.groupBy("ch")
-        .agg(F.sum("_occ").cast("bigint").alias("n"), F.count("*").alias("posts"))
+        texts.select(F.inline(F.array(occurrences, distinct)))
+        .select("n", "posts", F.explode("chars").alias("ch"))
+        .groupBy("ch")
+        .agg(F.sum("n").alias("n"), F.sum("posts").alias("posts"))
         .select("ch", F.ascii("ch").cast("int").alias("code_point"), "n", "posts")
     )
 

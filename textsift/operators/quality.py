@@ -69,9 +69,13 @@ def flag_duplicates(df: DataFrame, id_col: str = "id", text_col: str = "text", k
     aggregate and joined back on ``id``, which is unique and evenly spread.
     """
     key = T.dedup_key(text_col) if key is None else key
-    firsts = first_of_each_key(df, key, id_col).withColumn("_first", F.lit(True))
+    return flag_all_but(df, first_of_each_key(df, key, id_col), id_col)
+
+
+def flag_all_but(df: DataFrame, firsts: DataFrame, id_col: str = "id") -> DataFrame:
+    """Adds ``is_duplicated``: 0 for the ids in ``firsts``, 1 otherwise."""
     return (
-        df.join(firsts, id_col, "left")
+        df.join(firsts.withColumn("_first", F.lit(True)), id_col, "left")
         .withColumn("is_duplicated", T.flag(F.col("_first").isNull()))
         .drop("_first")
     )

@@ -1,79 +1,33 @@
-"""Frequent items from mergeable per-partition summaries.
-
-Each partition counts its own items and keeps its ``m`` most frequent with
-their counts, plus a floor: the largest count it dropped (0 if none).  An
-item's true count in a partition is its kept count, or at most the floor if
-it was dropped.  Summing, per item, the kept counts plus the floors of the
-partitions that dropped it gives an estimate ``c <= est <= c + T/m`` (each
-floor is at most ``T_p / m``).  Only ``m`` rows per partition are shuffled,
-whatever the size of the vocabulary.
-"""
+"""Frequent items from Spark's mergeable sketches."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from textsift.operators.profile import top_k
-from textsift.session import ship_by_value
-
-ship_by_value(__name__)
-
-SUMMARY_SCHEMA = StructType(
-    [
-        StructField("item", StringType()),
-        StructField("count", LongType()),
-        StructField("floor", LongType()),
-        StructField("part", LongType()),
-    ]
-)
-
-
-def _summarise(m: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: dict[str, int] = {}
-        part = None
-        for batch in batches:
-            if part is None and len(batch):
-                part = int(batch["part"].iloc[0])
-            for item, n in batch["item"].value_counts().items():
-                counts[item] = counts.get(item, 0) + int(n)
-        if not counts:
-            return
-        ranked = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))
-        kept = ranked[:m]
-        floor = ranked[m][1] if len(ranked) > m else 0
-        yield pd.DataFrame(
-            {
-                "item": [k for k, _ in kept],
-                "count": [v for _, v in kept],
-                "floor": [floor] * len(kept),
-                "part": [part] * len(kept),
-            }
-        )
-
-    return run
+from textsift.session import shuffle_partitions
 
 
 def frequent_items(items: DataFrame, col: str, k: int, counters: int = 2000) -> DataFrame:
     """``(rank, item, estimate)`` for the ``k`` items with the largest estimates.
 
     ``estimate`` over-counts by at most ``T / counters`` (``T`` = number of
-    items); ties by item.  Every item whose true count exceeds the ``k``-th
-    largest true count by more than ``2 T / counters`` is returned.
+    items) and never under-counts; ties by item.  Every item whose true count
+    exceeds the ``k``-th largest true count by more than ``2 T / counters`` is
+    returned.
+
+    Every task summarises its own items; the summaries are merged in groups
+    first, so that no task reads those of the whole input.
     """
-    tagged = items.select(F.col(col).alias("item"), F.spark_partition_id().cast("long").alias("part"))
-    summaries = tagged.mapInPandas(_summarise(counters), SUMMARY_SCHEMA)
-    floors = summaries.groupBy("part").agg(F.max("floor").alias("floor"))
-    all_floors = floors.agg(F.coalesce(F.sum("floor"), F.lit(0))).scalar()
-    merged = summaries.groupBy("item").agg(
-        F.sum("count").alias("_kept"), F.sum("floor").alias("_own_floors")
-    )
-    estimate = F.col("_kept") + (all_floors - F.col("_own_floors"))
-    return top_k(merged.withColumn("estimate", estimate.cast("bigint")), k, [F.desc("estimate"), F.asc("item")]).select(
-        "rank", "item", "estimate"
+    # A sketch of m items over-counts by at most 2.625 T / m.
+    tracked = 3 * counters
+    group = F.pmod(F.spark_partition_id(), F.lit(shuffle_partitions(items.sparkSession)))
+    sketches = (
+        items.select(F.col(col).alias("item"), group.alias("part"))
+        .groupBy("part")
+        .agg(F.expr(f"approx_top_k_accumulate(item, {tracked})").alias("sketch"))
     )
+    merged = sketches.agg(F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"))
+    found = merged.select(F.inline(F.expr(f"approx_top_k_estimate(sketch, {k})"))).withColumnRenamed("count", "estimate")
+    return top_k(found, k, [F.desc("estimate"), F.asc("item")]).select("rank", "item", "estimate")

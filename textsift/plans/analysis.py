@@ -45,8 +45,9 @@ def quality_analysis(spark: SparkSession, tables_dir: str) -> DataFrame:
 def flag_combinations_by_language(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Post counts per detected language for every cell of the cube over the four removal flags.
 
-    Each post is expanded into its 16 cube cells (a flag is kept or rolled up
-    to null) and the cells are counted with a map-side-combined aggregate.
+    Posts are counted per language and combination of flags first.  Only these
+    few counts are expanded into their 16 cube cells, in which a flag is kept or
+    rolled up to null.
     """
     from itertools import product
 
@@ -63,7 +64,9 @@ def flag_combinations_by_language(spark: SparkSession, tables_dir: str) -> DataF
         ]
     )
     return (
-        analysed.select("language", F.explode(cells).alias("cell"))
+        analysed.groupBy("language", *FLAG_COLUMNS)
+        .agg(F.count("*").alias("posts"))
+        .select("language", "posts", F.explode(cells).alias("cell"))
         .groupBy("language", *[F.col(f"cell.{c}").alias(c) for c in FLAG_COLUMNS])
-        .agg(F.count("*").alias("n"))
+        .agg(F.sum("posts").alias("n"))
     )

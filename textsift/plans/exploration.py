@@ -58,9 +58,8 @@ def collocations(spark: SparkSession, tables_dir: str, threshold: float = 30.0)
 def approx_top_terms(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
     """The ``k`` most frequent tokens with estimated counts, from one pass.
 
-    Each partition keeps its 2,000 most frequent tokens; the estimates
-    over-count by at most a 2,000th of all tokens, and only those summaries
-    are shuffled, however long the tail of rare tokens.
+    The estimates over-count by at most a 2,000th of all tokens, and only
+    small sketches are shuffled, however long the tail of rare tokens.
     """
     tokens = _tokens(spark, tables_dir)
     return sketches.frequent_items(tokens, "token", k).select(
@@ -75,14 +74,15 @@ def tag_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def _top_nouns(tagged: DataFrame, k: int) -> DataFrame:
-    counts = tagged.filter(F.col("tag").isin("NN", "NNS")).groupBy("token").agg(F.count("*").alias("n"))
-    return prof.top_k(counts, k, [F.desc("n"), F.asc("token")]).select("rank", "token", "n")
+def _top_nouns(tokens: DataFrame, lexicon: DataFrame, k: int) -> DataFrame:
+    # A tag depends on the token alone, so only distinct tokens are tagged.
+    counts = tagging.tag_tokens(tokens.groupBy("token").agg(F.count("*").alias("n")), lexicon)
+    return prof.top_k(counts.filter(F.col("tag").isin("NN", "NNS")), k, [F.desc("n"), F.asc("token")]).select("rank", "token", "n")
 
 
 def top_nouns(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
     """The ``k`` most frequent tokens tagged NN or NNS."""
-    return _top_nouns(tag_tokens(spark, tables_dir), k)
+    return _top_nouns(_tokens(spark, tables_dir), pos_lexicon(spark, tables_dir), k)
 
 
 def corpus_exploration(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -97,7 +97,7 @@ def corpus_exploration(spark: SparkSession, tables_dir: str) -> DataFrame:
     words = terms.term_weights(tokens, stop_words(spark, tables_dir), 100).select(
         F.lit("words").alias("section"), "rank", F.col("token").alias("term"), "n", "weight"
     )
-    nouns = _top_nouns(tagging.tag_tokens(tokens, pos_lexicon(spark, tables_dir)), 20).select(
+    nouns = _top_nouns(tokens, pos_lexicon(spark, tables_dir), 20).select(
         F.lit("nouns").alias("section"), "rank", F.col("token").alias("term"), "n", F.lit(None).cast("double").alias("weight")
     )
     bigrams = terms.top_ngrams(arrays, 2, 20, "term").select(

@@ -12,8 +12,9 @@ from textsift.operators import profile as prof
 from textsift.operators import terms
 from textsift.operators.quality import (
     distinct_posts,
+    first_of_each_key,
+    flag_all_but,
     flag_columns,
-    flag_duplicates,
     keep_condition,
     length_columns,
 )
@@ -35,13 +36,11 @@ def _lengths(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def analysed_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per id with user, target, lengths and the four removal flags."""
-    base = distinct_posts(
-        posts(spark, tables_dir).select(
-            "id", "user", "target", T.text_or_empty("text").alias("text")
-        )
-    )
-    flagged = flag_duplicates(base)
-    return flagged.withColumns({**length_columns("text"), **flag_columns("text")})
+    records = posts(spark, tables_dir).withColumn("text", T.text_or_empty("text"))
+    # Flags are worked out before the first shuffle, which then carries no text.
+    measures = {**length_columns("text"), **flag_columns("text")}
+    flagged = distinct_posts(records.select("id", "user", "target", *[c.alias(n) for n, c in measures.items()]))
+    return flag_all_but(flagged, first_of_each_key(records, T.dedup_key("text")))
 
 
 def column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -199,10 +198,10 @@ def flagged_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def flag_combinations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Post counts for every cell of the cube over the four removal flags."""
-    flags = analysed_flags(spark, tables_dir)
+    combinations = analysed_flags(spark, tables_dir).groupBy(*FLAG_COLUMNS).agg(F.count("*").alias("posts"))
     return (
-        flags.cube(*FLAG_COLUMNS)
-        .agg(F.count("*").alias("n"))
+        combinations.cube(*FLAG_COLUMNS)
+        .agg(F.sum("posts").alias("n"))
         .filter(F.col("n") > 0)
         .select(*[F.col(c).cast("int") for c in FLAG_COLUMNS], F.col("n").cast("bigint"))
     )
