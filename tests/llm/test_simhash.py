@@ -84,3 +84,14 @@ def test_groups_and_survivors(spark, documents):
     assert kept.columns == docs.columns
     assert sorted(r["doc_id"] for r in kept.collect()) == sorted(set(first.values()))
     assert near_duplicate_groups(docs.limit(0)).count() == 0
+
+
+def test_rows_without_an_id_or_with_a_shared_one_stand_for_themselves(documents):
+    rng = random.Random(4)
+    texts = [" ".join(str(rng.random()) for _ in range(20)) for _ in range(12)]
+    big = (1 << 60) + 1
+    pairs = [(None, t) for t in texts[:6]] + [(None, texts[0]), (None, texts[6]), (5, texts[6])]
+    pairs += [(7, t) for t in texts[7:10]] + [(7, texts[7]), (big, texts[10]), (big + 2, texts[10]), (None, None), (None, "")]
+    kept = [(r["doc_id"], r["text"] or "") for r in drop_near_duplicates(documents(pairs)).collect()]
+    expected = [(None, t) for t in texts[:6]] + [(5, texts[6])] + [(7, t) for t in texts[7:10]] + [(big, texts[10]), (None, "")]
+    assert sorted(kept, key=str) == sorted(expected, key=str)

@@ -138,3 +138,13 @@ def test_reworded_benchmark_items_are_found(spark, documents):
     assert kept.columns == docs.columns
     assert {r["doc_id"] for r in kept.collect()} == {i for i, _ in pairs} - {i for i, _ in expected} | {500, 501}
     assert benchmark_leaks(docs, benchmark.limit(0)).count() == 0 == benchmark_leaks(docs.limit(0), benchmark).count()
+
+
+def test_a_leak_takes_no_other_row_along(spark, documents):
+    rng = random.Random(6)
+    item = sentence(rng, 30)
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    clean = [sentence(rng, 60) for _ in range(4)]
+    pairs = [(None, item), (None, clean[0]), (None, clean[1]), (3, item + " more"), (3, clean[2]), (4, clean[3])]
+    kept = without_leaks(documents(pairs), benchmark).collect()
+    assert sorted((str(r["doc_id"]), r["text"]) for r in kept) == sorted((str(i), t) for i, t in pairs if item not in t)

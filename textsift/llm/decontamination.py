@@ -28,7 +28,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from textsift.llm.tables import stored, text_or_empty
+from textsift.llm.tables import stored, text_key, text_or_empty
 
 BLOCK = 8
 PASSAGE_WORDS = 32
@@ -295,7 +295,9 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that hold no benchmark item, all columns kept.
 
-    Rows without an id go or stay together.
+    Whether a row goes depends on its text alone, whatever its id.
     """
-    leaked = stored(benchmark_leaks(docs, benchmark).select(F.col("doc_id").alias("_leaked")).distinct(), "leaks")
-    return docs.join(leaked, docs["doc_id"].eqNullSafe(F.col("_leaked")), "left_anti")
+    # The hash of the text stands in for the id, which may be missing or shared.
+    keyed = docs.select(text_key().alias("doc_id"), "text")
+    leaked = stored(benchmark_leaks(keyed, benchmark).select(F.col("doc_id").alias("_leaked")).distinct(), "leaks")
+    return docs.join(leaked, text_key() == F.col("_leaked"), "left_anti")

@@ -27,7 +27,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from textsift.llm.tables import ascii_lower_words, chunks, stored, text_or_empty
+from textsift.llm.tables import ascii_lower_words, chunks, stored, text_key, text_or_empty
 from textsift.operators.components import connected_components
 
 SHINGLE_WORDS = 3
@@ -148,12 +148,29 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, m
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """The documents with the smallest id of each near-duplicate group, all columns kept.
+    """One document of each near-duplicate group, all columns kept.
 
-    Rows that repeat an id count as one document.  A row without an id stays
-    only if its whole group has none, and then one such row stays.
+    It is the one with the smallest id; one without an id stays only if its
+    whole group has none.  Rows are told apart by id and text, so rows that
+    share an id, or have none, stand for themselves.
     """
-    groups = near_duplicate_groups(docs, shingle_words, max_bits)
-    kept = groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_kept_id")).distinct()
-    same = docs["doc_id"].eqNullSafe(F.col("_kept_id"))
-    return docs.join(kept, same, "left_semi").dropDuplicates(["doc_id"])
+
+    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            codes = np.array([fingerprint(text, shingle_words) for text in batch["text"]], dtype=np.int64)
+            yield batch[["unnamed", "id", "text_key"]].assign(code=codes)
+
+    # No column is null here: pandas would turn ids next to a null into floats.
+    named = F.col("doc_id").cast("bigint")
+    rows = docs.select(named.isNull().alias("unnamed"), F.coalesce(named, F.lit(0)).alias("id"), text_key().alias("text_key"), text_or_empty())
+    codes = rows.mapInPandas(score, "unnamed boolean, id bigint, text_key bigint, code bigint")
+    first = F.min(F.struct("unnamed", "id", "text_key")).alias("first")
+    distinct = stored(codes.groupBy("code").agg(first), "codes")
+    labels = connected_components(similar_codes(distinct.select("code"), max_bits))
+    placed = distinct.join(labels.withColumnRenamed("node", "code"), "code", "left").withColumn("label", F.coalesce("label", "code"))
+    kept = placed.groupBy("label").agg(F.min("first").alias("first")).select(
+        F.when(~F.col("first.unnamed"), F.col("first.id")).alias("_kept_id"), F.col("first.text_key").alias("_kept_key")
+    )
+    same = named.eqNullSafe(F.col("_kept_id")) & (F.col("_text_key") == F.col("_kept_key"))
+    chosen = docs.withColumn("_text_key", text_key()).join(stored(kept, "kept-documents"), same, "left_semi")
+    return chosen.dropDuplicates(["doc_id", "_text_key"]).drop("_text_key")

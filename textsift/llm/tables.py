@@ -20,6 +20,11 @@ def text_or_empty(name: str = "text") -> Column:
     return F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name)
 
 
+def text_key() -> Column:
+    """A 64-bit hash of the text column, null counting as the empty string."""
+    return F.xxhash64(text_or_empty())
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once to the shared scratch folder and read back.
 
