@@ -148,3 +148,21 @@ def test_a_leak_takes_no_other_row_along(spark, documents):
     pairs = [(None, item), (None, clean[0]), (None, clean[1]), (3, item + " more"), (3, clean[2]), (4, clean[3])]
     kept = without_leaks(documents(pairs), benchmark).collect()
     assert sorted((str(r["doc_id"]), r["text"]) for r in kept) == sorted((str(i), t) for i, t in pairs if item not in t)
+
+
+def test_short_repeated_and_templated_items_are_found(spark, documents):
+    rng = random.Random(7)
+    words = [f"w{k}" for k in range(400)]
+    some = lambda n: " ".join(rng.sample(words, n))
+    items = [(i, some(5 + i % 8)) for i in range(60)]
+    items += [(100 + i, "which of these is the largest of them all") for i in range(5)]
+    items += [(200 + i, f"the sum of {a} and {b} is") for i, (a, b) in enumerate((a, b) for a in ("one", "two", "six") for b in ("ten", "four", "five"))]
+    items += [(300 + i, some(40)) for i in range(20)]  # makes the words around the short items benchmark words too
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    docs = documents([(i, f"{some(20 + i % 9)} {text} {some(25)}") for i, text in items])
+    found = {(r["doc_id"], r["item_id"]) for r in benchmark_leaks(docs, benchmark).collect() if r["shared"] == 1}
+    same = {(i, j) for i, a in items for j, b in items if a == b}
+    assert same <= found
+    assert all(i == j or (i, j) in same for i, j in found)
+    alike = spark.createDataFrame([(1, "a b c"), (2, "b c a"), (3, "c a b")], "item_id long, text string")
+    assert {r["item_id"] for r in benchmark_leaks(documents([(1, "x c a b y")]), alike).collect() if r["shared"] == 1} == {3}

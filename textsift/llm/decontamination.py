@@ -8,6 +8,8 @@ Latent semantic retrieval proposes, word order decides:
    frequencies are sums over all passages, which Spark adds up in one pass.
 2. Every stretch of a document that could hold an item is compared with the
    item by cosine in that latent space, at steps of ``BLOCK`` words.
+   Word-for-word copies are found by hashes of word sequences besides, however
+   common their words and whatever stands around them.
 3. A candidate counts as a leak if the longest common subsequence of words
    covers ``MIN_SHARED`` of the item and at least ``MIN_ANSWER`` of its
    answer.  The answer is what follows the item's last question mark, or its
@@ -21,7 +23,7 @@ import string
 from collections import Counter
 from collections.abc import Iterator
 from functools import reduce
-from itertools import compress
+from itertools import compress, islice
 
 import numpy as np
 import pandas as pd
@@ -31,6 +33,7 @@ from pyspark.sql import functions as F
 from textsift.llm.tables import stored, text_key, text_or_empty
 
 BLOCK = 8
+SHORTER_STEPS: dict[int, int] = {}
 PASSAGE_WORDS = 32
 RANK = 64
 COMMON = 0.03
@@ -41,6 +44,8 @@ ANSWER_WORDS = 8
 ITEMS_AT_ONCE = 5_000
 PUNCTUATION = string.punctuation.encode()
 CHUNK = 1 << 15
+LONGEST_HEAD = 32
+MIXER = np.uint64(0x9E3779B97F4A7C15)
 TEXTS_AT_ONCE = 50
 
 
@@ -74,10 +79,20 @@ def rarity(frequency: np.ndarray, total: float) -> np.ndarray:
     return weight
 
 
-def telling_words(items: list[list[bytes]]) -> dict[bytes, int]:
-    """Places, from 1, of the words that at most ``COMMON`` of the items have; others tell no item apart."""
-    found = Counter(word for words in items for word in set(words))
-    return {word: i for i, word in enumerate(sorted(w for w, n in found.items() if n <= max(2, COMMON * len(items))), 1)}
+def item_words(items: list[list[bytes]]) -> tuple[dict[bytes, int], np.ndarray]:
+    """Places, from 1, of the words that at most ``COMMON`` of the different items have, and vectors of the others.
+
+    The others hardly tell items apart.  They follow in the dictionary after
+    the telling words, and get short random vectors instead of latent ones.
+    """
+    different = {tuple(words) for words in items}
+    found = Counter(word for words in different for word in set(words))
+    limit = max(2, COMMON * len(different))
+    common = sorted(word for word, n in found.items() if n > limit)
+    places = {word: i for i, word in enumerate([*sorted(found.keys() - set(common)), *common], 1)}
+    weight = np.log((1 + len(different)) / (1 + np.array([found[word] for word in common]))) + 0.01
+    vectors = np.random.default_rng(7).standard_normal((len(common), RANK))
+    return places, (weight[:, None] * vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).astype(np.float32)
 
 
 class Sketch:
@@ -119,6 +134,7 @@ def word_vectors(total: np.ndarray, frequency: np.ndarray) -> np.ndarray:
     total = total - frequency[:, None] * total[0] / max(frequency[0], 1)
     noise = np.random.default_rng(6).standard_normal(total.shape)
     basis, _ = np.linalg.qr(weight[:, None] * (total + 1e-6 * noise))
+    basis = np.pad(basis, ((0, 0), (0, total.shape[1] - basis.shape[1])))  # fewer words than directions
     return (weight[:, None] * basis / (np.linalg.norm(basis, axis=1, keepdims=True) + 1e-12)).astype(np.float32)
 
 
@@ -199,12 +215,33 @@ def shared_words(item: list[bytes], words: list[bytes], least: float = 0) -> int
     return chosen
 
 
+def stretches(length: int) -> tuple[int, int]:
+    """Step and length of the stretches that an item of so many words is compared with.
+
+    One of them holds the item wherever it starts.
+    """
+    step = next((step for most, step in SHORTER_STEPS.items() if length <= most), BLOCK)
+    return step, step * (-(-(length - 1) // step) + 1)
+
+
+def sequence_hashes(ids: np.ndarray, codes: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """``(n, hashes)`` of the ``n`` words from each place on, for ``n`` of 1, 2, 4, ... up to ``LONGEST_HEAD``."""
+    n, hashes = 1, codes[ids]
+    while True:
+        yield n, hashes
+        if n == LONGEST_HEAD or len(hashes) <= n:
+            return
+        hashes = (hashes[:-n] ^ (hashes[:-n] >> np.uint64(29))) * MIXER + hashes[n:]
+        n *= 2
+
+
 class Items:
     """Benchmark items ready to be looked up in documents."""
 
     def __init__(self, rows: list[tuple[int, str]], vocabulary: dict[bytes, int], vectors: np.ndarray):
         self.vocabulary, self.vectors = vocabulary, vectors
         self.words = [plain_words(text) for _, text in rows]
+        self.sets = [frozenset(words) for words in self.words]
         self.item_ids = [item_id for item_id, _ in rows]
         self.answers = []
         for (_, text), words in zip(rows, self.words):
@@ -212,33 +249,63 @@ class Items:
             self.answers.append(answer or min(ANSWER_WORDS, len(words)))
         found = np.stack([vectors[_ids(words, vocabulary)].sum(axis=0) for words in self.words])
         self.found = found / np.maximum(np.linalg.norm(found, axis=1, keepdims=True), 1e-9)
-        lengths = np.array([-(-len(words) // BLOCK) + 1 for words in self.words])
-        self.by_blocks = {n: np.flatnonzero(lengths == n) for n in np.unique(lengths).tolist()}
+        lengths = np.array([len(words) for words in self.words])
+        steps, self.stretch = np.array([stretches(n) for n in lengths.tolist()]).T
+        self.least = (MIN_COSINE * np.ones(len(lengths))).astype(np.float32)
+        # By step, the items of each length of stretch, counted in steps.
+        self.by_steps = {
+            step: {n // step: np.flatnonzero((steps == step) & (self.stretch == n)) for n in np.unique(self.stretch[steps == step]).tolist()}
+            for step in np.unique(steps).tolist()
+        }
+        self._index_sequences()
+
+    def _index_sequences(self) -> None:
+        """Prepares the look-up of whole items: by the hash of their first words, then by all their words."""
+        self.codes = np.random.default_rng(8).integers(1, 1 << 63, len(self.vectors), dtype=np.uint64)
+        self.whole: dict[tuple[bytes, ...], list[int]] = {}
+        self.heads: dict[int, dict[int, set[int]]] = {}
+        for item, words in enumerate(self.words):
+            self.whole.setdefault(tuple(words), []).append(item)
+        for words in self.whole:
+            n, hashes = list(sequence_hashes(_ids(list(words[:LONGEST_HEAD]), self.vocabulary), self.codes))[-1]
+            self.heads.setdefault(n, {}).setdefault(int(hashes[0]), set()).add(len(words))
+        self.marked = {n: np.zeros(1 << 16, bool) for n in self.heads}
+        for n, heads in self.heads.items():
+            self.marked[n][np.array(list(heads), np.uint64) >> np.uint64(48)] = True
+
+    def copies(self, texts: list[list[bytes]], ids: np.ndarray, begins: np.ndarray) -> Iterator[tuple[int, int, int, float]]:
+        """``(text, first word, item, 1.0)`` wherever a text has an item word for word."""
+        for n, hashes in sequence_hashes(ids, self.codes):
+            if n not in self.heads:
+                continue
+            at = np.flatnonzero(self.marked[n][hashes >> np.uint64(48)])
+            text = np.searchsorted(begins, at, "right") - 1
+            for i, start, head in zip(text.tolist(), (at - begins[text]).tolist(), hashes[at].tolist()):
+                for length in self.heads[n].get(head, ()):
+                    for item in self.whole.get(tuple(texts[i][start : start + length]), ()):
+                        yield i, start, item, 1.0
 
     def candidates(self, texts: list[list[bytes]]) -> Iterator[tuple[int, int, int, float]]:
         """``(text, first word, item, cosine)`` wherever a stretch of a text resembles an item."""
-        longest = max(self.by_blocks)
         ids, parts = _padded_ids(texts, self.vocabulary, BLOCK)
-        sums = [
-            self.vectors[ids[part : part + CHUNK]].reshape(-1, BLOCK, self.vectors.shape[1]).sum(axis=1)
-            for part in range(0, len(ids), CHUNK)
-        ]
-        # Empty blocks after each text keep its last stretches apart from the next text.
-        ends = np.repeat(np.cumsum(parts), longest)
-        blocks = np.insert(np.concatenate([*sums, np.zeros((0, self.vectors.shape[1]), np.float32)]), ends, 0, axis=0)
-        whole = parts + longest
-        owner = np.repeat(np.arange(len(texts)), whole)
-        place = np.arange(len(owner)) - np.repeat(np.cumsum(whole) - whole, whole)
-        stretch = blocks.copy()
-        for n in range(2, longest + 1):
-            stretch = stretch[:-1] + blocks[n - 1 :]
-            if n in self.by_blocks:
-                items = self.by_blocks[n]
-                close = stretch @ self.found[items].T
-                size = np.sqrt(np.einsum("ij,ij->i", stretch, stretch)) + 1e-9
-                at, item = np.nonzero(close >= MIN_COSINE * size[:, None])
-                for i, j in zip(at.tolist(), item.tolist()):
-                    yield int(owner[i]), int(place[i]) * BLOCK, int(items[j]), float(close[i, j] / size[i])
+        begins = BLOCK * (np.cumsum(parts) - parts)
+        yield from self.copies(texts, ids, begins)
+        for step, by_length in self.by_steps.items():
+            longest = max(by_length)
+            line = np.append(ids, np.zeros(step * longest, np.int32))
+            for begin in range(0, len(ids), CHUNK):
+                here = line[begin : min(begin + CHUNK, len(ids)) + step * (longest - 1)]
+                blocks = reduce(np.add, (self.vectors[here[i::step]] for i in range(step)))
+                n_starts = len(blocks) - longest + 1
+                sums = np.concatenate([np.zeros((1, blocks.shape[1]), np.float32), np.cumsum(blocks, axis=0)])
+                for n, items in by_length.items():
+                    stretch = sums[n : n + n_starts] - sums[:n_starts]
+                    size = np.sqrt(np.einsum("ij,ij->i", stretch, stretch)) + 1e-3
+                    close = self.found[items] @ (stretch / size[:, None]).T
+                    item, at = np.nonzero(close >= self.least[items, None])
+                    first = begin + step * at
+                    text = np.searchsorted(begins, first, "right") - 1
+                    yield from zip(text.tolist(), (first - begins[text]).tolist(), items[item].tolist(), close[item, at].tolist())
 
     def leaks(self, texts: list[list[bytes]]) -> dict[tuple[int, int], tuple[float, float]]:
         """Best ``(shared, cosine)`` of each text and item that pass the word-order checks."""
@@ -247,7 +314,10 @@ class Items:
             words, answer = self.words[item], self.answers[item]
             if best.get((text, item), (0,))[0] == 1:
                 continue
-            common = shared_words(words, texts[text][start : start + BLOCK * (-(-len(words) // BLOCK) + 1)], MIN_SHARED * len(words))
+            stretch = texts[text][start : start + self.stretch[item]]
+            if sum(map(self.sets[item].__contains__, stretch)) < MIN_SHARED * len(words):
+                continue
+            common = shared_words(words, stretch, MIN_SHARED * len(words))
             shared = common.bit_count() / len(words)
             if shared >= MIN_SHARED and (common >> (len(words) - answer)).bit_count() >= MIN_ANSWER * answer:
                 best[text, item] = max(best.get((text, item), (0.0, 0.0)), (shared, cosine))
@@ -275,8 +345,10 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         if not rows:
             continue
         items_words = [plain_words(text) for _, text in rows]
-        vocabulary = telling_words(items_words)
-        shared = spark.sparkContext.broadcast(Items(rows, vocabulary, latent_space(docs, items_words, vocabulary)))
+        vocabulary, common = item_words(items_words)
+        telling = dict(islice(vocabulary.items(), len(vocabulary) - len(common)))
+        vectors = np.concatenate([latent_space(docs, items_words, telling), common])
+        shared = spark.sparkContext.broadcast(Items(rows, vocabulary, vectors))
 
         def search(batches: Iterator[pd.DataFrame], shared=shared) -> Iterator[pd.DataFrame]:
             for batch in batches:
