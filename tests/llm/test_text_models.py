@@ -166,3 +166,13 @@ def test_short_repeated_and_templated_items_are_found(spark, documents):
     assert all(i == j or (i, j) in same for i, j in found)
     alike = spark.createDataFrame([(1, "a b c"), (2, "b c a"), (3, "c a b")], "item_id long, text string")
     assert {r["item_id"] for r in benchmark_leaks(documents([(1, "x c a b y")]), alike).collect() if r["shared"] == 1} == {3}
+
+
+def test_reworded_short_items_are_found(spark, documents):
+    rng = random.Random(8)
+    words = [f"w{k}" for k in range(400)]
+    items = [(i, rng.sample(words, 6 + i % 8)) for i in range(60)]
+    benchmark = spark.createDataFrame([(i, " ".join(item)) for i, item in items], "item_id long, text string")
+    reworded = [(i, " ".join([*rng.sample(words, 20 + i % 9), *item[:2], "changed", *item[3:], *rng.sample(words, 25)])) for i, item in items]
+    found = {(r["doc_id"], r["item_id"]) for r in benchmark_leaks(documents(reworded), benchmark).collect()}
+    assert len(found & {(i, i) for i, _ in items}) >= 57

@@ -7,7 +7,9 @@ Latent semantic retrieval proposes, word order decides:
    directions in which they vary most; its sketch and the document
    frequencies are sums over all passages, which Spark adds up in one pass.
 2. Every stretch of a document that could hold an item is compared with the
-   item by cosine in that latent space, at steps of ``BLOCK`` words.
+   item by cosine in that latent space, at steps of ``BLOCK`` words, and
+   at ``SHORTER_STEPS`` for items of up to so many words.  The stretch is longer
+   than the item, so the least cosine falls with the item's part of it.
    Word-for-word copies are found by hashes of word sequences besides, however
    common their words and whatever stands around them.
 3. A candidate counts as a leak if the longest common subsequence of words
@@ -33,7 +35,7 @@ from pyspark.sql import functions as F
 from textsift.llm.tables import stored, text_key, text_or_empty
 
 BLOCK = 8
-SHORTER_STEPS: dict[int, int] = {}
+SHORTER_STEPS = {12: 2, 24: 4}
 PASSAGE_WORDS = 32
 RANK = 64
 COMMON = 0.03
@@ -251,7 +253,7 @@ class Items:
         self.found = found / np.maximum(np.linalg.norm(found, axis=1, keepdims=True), 1e-9)
         lengths = np.array([len(words) for words in self.words])
         steps, self.stretch = np.array([stretches(n) for n in lengths.tolist()]).T
-        self.least = (MIN_COSINE * np.ones(len(lengths))).astype(np.float32)
+        self.least = (MIN_COSINE * np.sqrt(lengths / self.stretch)).astype(np.float32)
         # By step, the items of each length of stretch, counted in steps.
         self.by_steps = {
             step: {n // step: np.flatnonzero((steps == step) & (self.stretch == n)) for n in np.unique(self.stretch[steps == step]).tolist()}
