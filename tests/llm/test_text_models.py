@@ -33,6 +33,23 @@ def test_main_text_keeps_article_only():
     assert main_text("just text & no tags") == "just text & no tags"
 
 
+def test_main_text_keeps_all_sections_and_wrapped_articles():
+    # Made-up pages without an article element, or with a wrapper named after the sidebar in it.
+    long, short = "A long paragraph of the first section. " * 20, "The second section is much shorter. " * 6
+    linked = f"<p><a href=/x>{short}</a></p>"
+    menu = "<ul><li><a href=/>Home</a><li><a href=/a>About</a></ul>"
+    sections = f"<section><p>{long}</p></section><section><p>{short}</p>{linked}</section><section><p>{short}</p></section>"
+    text = "\n".join([long.strip(), *[short.strip()] * 3])
+    assert main_text(f"<body>{menu}<div>{sections}</div></body>") == text
+    for name in ("layout-with-sidebar", "content-sidebar-right"):
+        side = f"<div class=sidebar><p>{short}</p></div>"
+        assert main_text(f"<body><div class={name}><div>{sections}</div>{side}</div></body>") == text
+        assert main_text(f"<body><div class={name}><main>{sections}</main>{side}</div></body>") == text
+        assert main_text(f"<body><div class={name}><article>{sections}</article>{side}</div><p>End</p></body>") == text
+    # Comments longer than the article stay out.
+    assert main_text(f"<body><div><h1>Title</h1><p>{short}</p></div><div id=comments><p>{long}</p></div></body>") == f"Title\n{short.strip()}"
+
+
 def test_every_page_is_answered(spark):
     rows = [(1, "u", None, 5), (1, None, "<p>a é</p>", 5), (None, "u", "", 5)]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string, n_chars int")

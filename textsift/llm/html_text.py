@@ -3,10 +3,12 @@
 A streaming parser turns a page into lines, one per block element, and counts
 the tags and characters of each.  Their ratio is high in an article and low in
 menus and link lists.  Gaussian smoothing carries short paragraphs along with
-their long neighbours, a threshold picks the dense cluster of lines, and the
-smallest element that holds most of the cluster is the content region.  All
-its lines are kept, but for parts that announce themselves as something else:
-navigation, headers, footers, sidebars, notices, adverts, forms and comments.
+their long neighbours, and a threshold picks the dense lines.  The content
+region is the article or main element around most of them, or else the
+smallest element that holds them all.  Its lines are kept, but for parts that
+announce themselves as something else: navigation, headers, footers, sidebars,
+notices, adverts, forms and comments.  A name such as ``with-sidebar`` on an
+element around the article itself announces nothing.
 """
 
 from __future__ import annotations
@@ -24,6 +26,7 @@ from textsift.llm.tables import text_or_empty
 
 SMOOTHING = 1.5
 REGION_SHARE = 0.7
+LEFT_SHARE = 0.05
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp small span "
@@ -45,20 +48,28 @@ GROUPS = frozenset("ul ol dl table tbody thead tfoot select menu".split())
 WORD = re.compile(r"[a-z]+")
 
 
+def _is_named_aside(tag: str, attributes: list[tuple[str, str | None]]) -> bool:
+    """Whether an element's names say that it is not part of the article."""
+    if tag in REGION_TAGS:
+        return False
+    for name, value in attributes:
+        if name in ("class", "id", "role"):
+            for part in (value or "").lower().split():
+                words = WORD.findall(part)
+                if words and words[0] not in ("has", "no", "with") and not ASIDE_NAMES.isdisjoint(words):
+                    return True
+    return False
+
+
 def _is_aside(tag: str, attributes: list[tuple[str, str | None]]) -> bool:
-    """Whether an element announces that it is not part of the article."""
+    """Whether an element is hidden or of a kind that is never part of the article."""
     if tag in ASIDE_TAGS:
         return True
     if tag in REGION_TAGS or not attributes:
         return False
     for name, value in attributes:
         value = (value or "").lower()
-        if name in ("class", "id", "role"):
-            for part in value.split():
-                words = WORD.findall(part)
-                if words and words[0] not in ("has", "no", "with") and not ASIDE_NAMES.isdisjoint(words):
-                    return True
-        elif name == "hidden" or name == "aria-hidden" and value == "true":
+        if name == "hidden" or name == "aria-hidden" and value == "true":
             return True
         elif name == "style" and re.search(r"display\s*:\s*none|visibility\s*:\s*hidden", value):
             return True
@@ -76,6 +87,8 @@ class PageLines(HTMLParser):
         self.links = 0
         self.lines: list[tuple[str, int, int, tuple[int, ...]]] = []
         self.semantic: set[int] = set()
+        self.named_asides: set[int] = set()
+        self.around_article: set[int] = set()
         self._start_line()
 
     def _start_line(self) -> None:
@@ -115,11 +128,19 @@ class PageLines(HTMLParser):
         elif tag == "a":
             self.links += 1
         aside = _is_aside(tag, attrs)
-        if tag in VOID or inline and not aside:
+        named = not aside and bool(attrs) and _is_named_aside(tag, attrs)
+        if tag in VOID or inline and not aside and not named:
             return
         self.elements += 1
+        if named:
+            self.named_asides.add(self.elements)
         if tag in ("article", "main"):
             self.semantic.add(self.elements)
+        if tag in ("article", "main", "h1") and not self.asides:
+            around = {number for _, number in self.open} & self.named_asides
+            if tag == "main":
+                self.named_asides -= around
+            self.around_article |= around
         self.open.append((tag, -self.elements if aside else self.elements))
         self.asides += aside
 
@@ -155,30 +176,59 @@ def smoothed(ratios: np.ndarray) -> np.ndarray:
     return np.convolve(np.pad(ratios, reach, mode="edge"), window / window.sum(), mode="valid")
 
 
+def without_asides(page: PageLines) -> list[tuple[str, int, int, tuple[int, ...]]]:
+    """The page's lines outside the elements that are named as asides.
+
+    An element that holds most of the text is none if the article or its
+    heading is in it too, or if next to nothing is left without it.
+    """
+    asides = set(page.named_asides)
+    if not asides:
+        return page.lines
+    plain = [max(0, len(text) - linked) for text, _, linked, _ in page.lines]
+    inside: dict[int, int] = {}
+    for size, (_, _, _, path) in zip(plain, page.lines):
+        for element in asides.intersection(path):
+            inside[element] = inside.get(element, 0) + size
+    total = sum(plain)
+    for element in sorted(inside):  # from the outside in
+        rest = sum(size for size, (_, _, _, path) in zip(plain, page.lines) if asides.isdisjoint(path))
+        if 2 * inside[element] > total and (element in page.around_article and 2 * rest < inside[element] or rest < LEFT_SHARE * inside[element]):
+            asides.discard(element)
+    return [line for line in page.lines if asides.isdisjoint(line[3])]
+
+
 def main_text(html: str) -> str:
     """The main text of one page, a line per block; empty if it has none."""
     page = PageLines()
     page.feed(html)
     page.close()
-    lines = page.lines
+    lines = without_asides(page)
     if not lines:
         return ""
     sizes = np.array([len(text) for text, _, _, _ in lines], dtype=float)
     density = smoothed((sizes - [linked for _, _, linked, _ in lines]).clip(0) / [tags for _, tags, _, _ in lines])
     dense = density >= min(density.std(), density.max())
+    unlinked = np.array([2 * linked <= len(text) for text, _, linked, _ in lines])
+    if (dense & unlinked).any():
+        dense &= unlinked  # smoothing also lifts the menu entries next to an article
     weights: dict[int, float] = {0: float(sizes[dense].sum())}
     for at in np.flatnonzero(dense).tolist():
         for element in lines[at][3]:
             weights[element] = weights.get(element, 0.0) + sizes[at]
-    # Elements are numbered as they open, so the last large enough is the innermost.
-    region = max(element for element, weight in weights.items() if weight >= REGION_SHARE * weights[0])
-    around = next((path[: path.index(region) + 1] for _, _, _, path in lines if region in path), ())
-    named = [element for element in around if element in page.semantic]
-    region = named[-1] if named else next(iter(reversed([e for e in around if page_is_block(e, lines)])), 0)
+    named = [element for element in page.semantic if weights.get(element, 0) >= REGION_SHARE * weights[0]]
+    if named:
+        return "\n".join(text for text, _, _, path in lines if max(named) in path)
+    # Elements are numbered as they open, so the last that holds all dense lines is the innermost.
+    whole = [element for element, weight in weights.items() if weight >= weights[0] and (not element or page_is_block(element, lines))]
+    region = max(whole)
+    # Link lists before and after the article are menus; links among its paragraphs belong to it.
+    places = np.flatnonzero(dense)
+    beside = {lines[at][3][-2:-1] for at in places.tolist()}
     kept = [
         text
-        for text, _, linked, path in lines
-        if (not region or region in path) and (named or 2 * linked <= len(text))
+        for at, (text, _, _, path) in enumerate(lines)
+        if (not region or region in path) and (unlinked[at] or places[0] <= at <= places[-1] or path[-2:-1] in beside)
     ]
     return "\n".join(kept)
 
