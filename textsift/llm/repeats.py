@@ -1,9 +1,9 @@
 """Removes text that occurs more than once in a corpus, whatever lies around it.
 
 Every byte covered by a ``SPAN``-byte string that also starts anywhere else
-is removed.  Sorting all suffixes of a corpus would order one tuple per byte.
-As in induced sorting, only a sample of the suffixes is sorted, and what
-holds for the positions before a sampled one is induced from it:
+is removed.  The method is hash-sampled substring matching: sorting all
+suffixes of a corpus would order one tuple per byte, so only positions chosen
+by hash are sorted, by hashes of the bytes around them:
 
 1. The sample: of every ``SPAN``-byte string, the position whose following
    ``GRAM`` bytes have the smallest hash.  Equal strings choose equal
@@ -15,7 +15,7 @@ holds for the positions before a sampled one is induced from it:
    which ones are repeated whole and which share a common part.  The ranges
    of the sort also split equal names, so text copied into a third of all
    documents is spread over many tasks.
-3. Runs that share only a part are induced string by string: each string of
+3. Runs that share only a part are compared string by string: each string of
    the run gets a name, and a second sort finds the names that occur twice.
 
 Names are 64-bit hashes; ranks are not needed, because only equality counts.
