@@ -8,9 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textsift.llm import (
+    alignment,
     decontamination,
+    hard_negatives,
     html_text,
     licenses,
+    mixing,
     packing,
     pitman_yor,
     quality,
@@ -19,7 +22,7 @@ from textsift.llm import (
     toxicity,
     wavelet,
 )
-from textsift.llm.tables import held_out, read
+from textsift.llm.tables import held_out, read, stored
 from textsift.session import scratch_path
 
 
@@ -89,3 +92,25 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     apart = held_out(F.col("doc_id"), 7, 2)
     docs = read(spark, tables_dir, "documents").select("doc_id", "text", (~apart).alias("in_training"))
     return pitman_yor.score_texts(docs, "in_training").select("doc_id", apart.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies correspond in every document, with a digest of the aligned groups."""
+    files = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    groups = alignment.align_documents(read(spark, tables_dir, "documents"), *files)
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    aligned = stored(groups.withColumn("groups_sha256", digest).drop("groups"), "aligned")
+    return alignment.link_strength(aligned, *files)
+
+
+def mined_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hard negatives for a hundredth of the embeddings, with every seventh label exchanged as label noise."""
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = read(spark, tables_dir, "embeddings").withColumn("label", label)
+    return hard_negatives.mine_negatives(vectors, F.col("vec_id") % 100 == 0)
+
+
+def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words a mix of one and a half times the corpus takes of each document, sources weighing 3, 1 and 2 in turn."""
+    docs = read(spark, tables_dir, "documents")
+    return mixing.mix_report(docs, mixing.cyclic_weights(docs, (3, 1, 2)), share=1.5, copies=2)
