@@ -44,11 +44,11 @@ def test_read_dictionary_file(spark):
     from textsift.operators.spelling import load_dictionary
 
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    # A small frequency list made up for the test, with a repeated term and a bad count.
+    # A small frequency list made up for the test, with a repeated term, a bad count and quotes.
     with open(f"{folder}/freq.txt", "w", encoding="utf-8") as f:
-        f.write("the 23135851162\nof 13151942776\nthe 5\ncafé 12\nbroken x1\n")
+        f.write('the 23135851162\nof 13151942776\nthe 5\ncafé 12\nbroken x1\n"ab 7\nc"d" 8\n')
     raw = csv_source.read_dictionary(spark, folder)
     got = {r["term"]: r["count"] for r in load_dictionary(raw).collect()}
-    assert got == {"the": 23135851167, "of": 13151942776, "café": 12}
+    assert got == {"the": 23135851167, "of": 13151942776, "café": 12, '"ab': 7, 'c"d"': 8}
     swapped = {r["term"]: r["count"] for r in csv_source.read_dictionary(spark, folder, 1, 0).collect()}
     assert swapped["23135851162"] is None

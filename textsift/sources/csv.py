@@ -1,10 +1,10 @@
-"""Readers for the headerless Latin-1 CSV exports.
+"""Readers for the headerless CSV exports.
 
 The exports quote text fields, double inner quotes and may hold line breaks
 inside quoted text, so records are parsed in multi-line mode (a file is then
 read by one task; an export split into many files reads in parallel).
-Fields are decoded as ISO-8859-1, as the export was produced.  Empty fields,
-quoted or not, read as null.  Records whose integer fields do not parse are
+Fields are decoded as ISO-8859-1, as the first exports were produced, unless
+another encoding is named.  Empty fields, quoted or not, read as null.  Records whose integer fields do not parse are
 routed to a quarantine location instead of being returned.
 """
 
@@ -20,14 +20,16 @@ from textsift.sources.writers import write_table
 CORRUPT = "_corrupt_record"
 
 
-def _read(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def _read(spark: SparkSession, path: str, schema: StructType, encoding: str = "ISO-8859-1") -> DataFrame:
     with_corrupt = StructType(schema.fields + [StructField(CORRUPT, StringType())])
     raw = (
         spark.read.schema(with_corrupt)
         .option("header", "false")
-        .option("encoding", "ISO-8859-1")
+        .option("encoding", encoding)
         .option("quote", '"')
         .option("escape", '"')
+        # By default NUL is this character, and is lost behind a quote; U+FFFF is never text.
+        .option("charToEscapeQuoteEscaping", "\uffff")
         .option("multiLine", "true")
         .option("lineSep", "\n")
         .option("mode", "PERMISSIVE")
@@ -59,9 +61,11 @@ def read_posts(spark: SparkSession, path: str, quarantine_path: str | None = Non
     return _split(df, [f.name for f in POSTS_SCHEMA.fields], ["id", "target"], quarantine_path)
 
 
-def read_flagged_posts(spark: SparkSession, path: str, quarantine_path: str | None = None) -> DataFrame:
+def read_flagged_posts(
+    spark: SparkSession, path: str, quarantine_path: str | None = None, encoding: str = "ISO-8859-1"
+) -> DataFrame:
     """The twelve-column flagged export; records lacking trailing fields are padded with nulls."""
-    df = _read(spark, path, FLAGGED_POSTS_SCHEMA)
+    df = _read(spark, path, FLAGGED_POSTS_SCHEMA, encoding)
     return _split(df, [f.name for f in FLAGGED_POSTS_SCHEMA.fields], ["id"], quarantine_path)
 
 
@@ -70,9 +74,9 @@ def read_dictionary(spark: SparkSession, path: str, term_index: int = 0, count_i
 
     ``term_index`` and ``count_index`` pick the fields; a count that is not
     an integer reads as null.  Combine repeated terms with
-    ``operators.spelling.load_dictionary``.
+    ``operators.spelling.load_dictionary``.  Quotes are part of a term.
     """
-    raw = spark.read.option("sep", " ").option("header", "false").option("encoding", "UTF-8").csv(path)
+    raw = spark.read.option("sep", " ").option("quote", "").option("header", "false").option("encoding", "UTF-8").csv(path)
     return raw.select(
         F.col(raw.columns[term_index]).alias("term"),
         F.col(raw.columns[count_index]).try_cast("bigint").alias("count"),

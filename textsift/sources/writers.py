@@ -46,6 +46,8 @@ def write_posts(df: DataFrame, path: str, format: str = "parquet", encoding: str
             .option("header", "false")
             .option("quote", '"')
             .option("escape", '"')
+            .option("ignoreLeadingWhiteSpace", "false")
+            .option("ignoreTrailingWhiteSpace", "false")
             .option("encoding", encoding)
             .option("lineSep", "\n")
             .csv(path)
