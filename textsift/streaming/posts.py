@@ -4,24 +4,29 @@ Sources are streaming DataFrames of the ``posts`` schema (for example a
 folder that receives Parquet files).  Every job writes through a checkpoint
 location, so a restart after a stop resumes from the last committed batch.
 
-Tables whose rows change later hold one folder per micro-batch with the rows
-that it adds or changes.  Their ``read_`` functions return the newest state of
-each row.  A batch never touches what earlier batches wrote, and one that is
-repeated after a stop replaces only its own folder.  ``compact`` writes the
-current rows to a new table, which the stream can continue.
+The analysed table holds one row per post id, in parts that cover a range of
+ids each.  A micro-batch replaces the parts that it touches, which are few as
+ids rise with time.
+
+Tables of counts hold one folder per micro-batch with the rows that it adds or
+changes.  Their ``read_`` functions return the newest state of each row.  A
+batch never touches what earlier batches wrote, and one that is repeated after
+a stop replaces only its own folder.  ``compact`` writes the current rows to a
+new table, which the stream can continue.
 """
 
 from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from textsift.functions import text as T
 from textsift.functions.dates import post_day
 from textsift.operators import quality
+from textsift.session import hadoop_path
 from textsift.sources.writers import write_table
 
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
@@ -39,13 +44,19 @@ def _start(writer, trigger_once: bool) -> StreamingQuery:
     return writer.start()
 
 
+def _batch_name(checkpoint_path: str, number: int) -> str:
+    """Batches are numbered per checkpoint, so the name holds both."""
+    return f"{hashlib.sha1(checkpoint_path.rstrip('/').encode()).hexdigest()[:8]}-{number}"
+
+
 def write_batch(batch: DataFrame, table_path: str, checkpoint_path: str, number: int) -> None:
-    """Writes a micro-batch to its own folder of the table, replacing an attempt that was cut short.
+    """Writes a micro-batch to its own folder of the table, replacing an attempt that was cut short."""
+    write_table(batch, f"{table_path}/batch={_batch_name(checkpoint_path, number)}")
 
-    Batches are numbered per checkpoint, so the folder names both.
-    """
-    stream = hashlib.sha1(checkpoint_path.rstrip("/").encode()).hexdigest()[:8]
-    write_table(batch, f"{table_path}/batch={stream}-{number}")
+
+def replace_parts(content: DataFrame, table_path: str) -> None:
+    """Replaces those parts of the table that ``content`` has rows of."""
+    content.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("part").parquet(table_path)
 
 
 def compact(current: DataFrame, table_path: str) -> None:
@@ -57,10 +68,11 @@ def compact(current: DataFrame, table_path: str) -> None:
     current.write.parquet(f"{table_path}/batch=compacted")
 
 
-def _flag_rows(df: DataFrame) -> DataFrame:
+def _flag_rows(df: DataFrame, *others: Column) -> DataFrame:
     return df.select(
         "id",
         "text",
+        *others,
         *[c.alias(n) for n, c in quality.length_columns("text").items()],
         *[c.alias(n) for n, c in quality.flag_columns("text").items()],
     )
@@ -79,13 +91,51 @@ STREAM_FLAG_COLUMNS = [
 ]
 
 
+def merge_flags(arrived: DataFrame, stored: DataFrame) -> DataFrame:
+    """New content of all parts of the analysed table that the ``arrived`` posts change.
+
+    ``arrived`` holds one row per id.  ``text_key`` stands for the normalised
+    text, whose post with the smallest id is the only one not flagged.  Of the
+    stored posts only keys and ids are read, except in the parts that change.
+    """
+    firsts = stored.filter("is_duplicated = 0").select("id", "part", "text_key")
+    rivals = firsts.join(arrived.select("text_key").distinct(), "text_key", "left_semi")
+    smallest = quality.first_of_each_key(rivals.select("id", "text_key").unionByName(arrived.select("id", "text_key")), F.col("text_key"))
+    demoted = rivals.join(smallest, "id", "left_anti").select("id", "part")
+    parts = demoted.select("part").union(arrived.select("part")).distinct()
+    kept = stored.join(parts, "part", "left_semi").join(arrived.select("id"), "id", "left_anti")
+    flag = F.when(F.col("demoted"), 1).otherwise(F.col("is_duplicated"))
+    kept = kept.join(demoted.select("id", F.lit(True).alias("demoted")), "id", "left").withColumn("is_duplicated", flag).drop("demoted")
+    return quality.flag_all_but(arrived, smallest).unionByName(kept)
+
+
 def flag_posts_stream(
-    source: DataFrame, table_path: str, checkpoint_path: str, trigger_once: bool = True
+    source: DataFrame, table_path: str, checkpoint_path: str, trigger_once: bool = True, ids_per_part: int = 1_000_000
 ) -> StreamingQuery:
-    """Flags arriving posts; ``read_flag_table`` returns the analysed table, one row per id."""
+    """Flags arriving posts and upserts them into the analysed table, which holds one row per id.
+
+    A late post with a smaller id changes the row of the post that was the first
+    with its text until then.  The new content of all parts that change is
+    written beside the table before it replaces the old one.  When a stop comes
+    in between, the repeated batch first repairs the table from there.
+    """
+    spark = source.sparkSession
+    part = F.floor(F.col("id") / ids_per_part).cast("bigint").alias("part")
+    key = F.unhex(F.md5(T.dedup_key("text").cast("binary"))).alias("text_key")
 
     def write(batch: DataFrame, number: int) -> None:
-        write_batch(_flag_rows(batch), table_path, checkpoint_path, number)
+        arrived = _flag_rows(batch.filter(F.col("id").isNotNull()), key, part).distinct().persist()
+        schema = quality.flag_all_but(arrived, arrived.select("id")).schema
+        staged = f"{table_path.rstrip('/')}-staged/{_batch_name(checkpoint_path, number)}"
+        files, done = hadoop_path(spark, f"{staged}/_SUCCESS")
+        if files.exists(done):
+            replace_parts(spark.read.schema(schema).parquet(staged), table_path)
+        begun = files.exists(hadoop_path(spark, table_path)[1])
+        stored = spark.read.schema(schema).parquet(table_path) if begun else spark.createDataFrame([], schema)
+        write_table(merge_flags(arrived, stored), staged, ["part"])
+        replace_parts(spark.read.schema(schema).parquet(staged), table_path)
+        files.delete(done.getParent(), True)
+        arrived.unpersist()
 
     return _start(
         source.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_path), trigger_once
@@ -93,13 +143,8 @@ def flag_posts_stream(
 
 
 def read_flag_table(spark: SparkSession, table_path: str) -> DataFrame:
-    """The analysed posts so far.
-
-    ``is_duplicated`` is decided here, because a late post with a smaller id
-    changes it for earlier posts of the same text.
-    """
-    rows = spark.read.parquet(table_path).select([name for name in STREAM_FLAG_COLUMNS if name != "is_duplicated"])
-    return quality.flag_duplicates(quality.distinct_posts(rows)).select(*STREAM_FLAG_COLUMNS)
+    """The analysed posts so far, one row per id."""
+    return spark.read.parquet(table_path).select(*STREAM_FLAG_COLUMNS)
 
 
 def drop_repeated_records_stream(
@@ -132,8 +177,8 @@ def quality_counts_stream(
 
     Two queries share the source: one appends records without a valid date
     to the quarantine table; the other de-duplicates ids and keeps one count
-    row per day in state (days are few), overwriting the counts table with
-    the complete result after each batch.
+    row per day in state (days are few).  Each batch writes the days it
+    changed, and ``read_quality_counts`` returns the newest.
     """
     spark = source.sparkSession
     _use_disk_state(spark)
@@ -167,18 +212,24 @@ def quality_counts_stream(
         )
     )
 
-    def overwrite(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(table_path)
+    def write(batch: DataFrame, number: int) -> None:
+        write_batch(batch, table_path, checkpoint_path, number)
 
     q2 = _start(
-        counted.writeStream.outputMode("complete")
-        .foreachBatch(overwrite)
+        counted.writeStream.outputMode("update")
+        .foreachBatch(write)
         .option("checkpointLocation", f"{checkpoint_path}/counts"),
         trigger_once,
     )
     return [q1, q2]
 
 
+def read_quality_counts(spark: SparkSession, table_path: str) -> DataFrame:
+    """Counts per day so far; counts only grow, so the largest are the newest."""
+    counts = ["posts", "url", "mention_only", "unreadable", "too_many_numbers"]
+    return spark.read.parquet(table_path).groupBy("day").agg(*[F.max(c).alias(c) for c in counts])
+
+
 def user_activity_stream(
     source: DataFrame, table_path: str, checkpoint_path: str, trigger_once: bool = True
 ) -> StreamingQuery:
