@@ -4,6 +4,7 @@ import pandas as pd
 import pytest
 import regex
 
+from textsift.operators import entities as operators
 from textsift.plans import entities
 
 # Whitespace set: U+0009-000D, U+001C-0020, U+0085, U+00A0, U+1680, U+2000-200A, U+2028, U+2029, U+202F, U+205F, U+3000.
@@ -45,8 +46,9 @@ def _scan(text: str, phrases: dict, longest: int) -> list:
     return out
 
 
-@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_entity_scan_equals_python_matcher(spark, data_dir, folder):
+@pytest.mark.parametrize("folder, most_rows", [("sf0.001", 3_000_000), ("odd", 3_000_000), ("odd", 0)])
+def test_entity_scan_equals_python_matcher(spark, data_dir, monkeypatch, folder, most_rows):
+    monkeypatch.setattr(operators, "BROADCAST_MAX_ROWS", most_rows)  # larger gazetteers are joined
     path = f"{data_dir}/{folder}"
     phrases = _phrases(pd.read_parquet(f"{path}/gazetteer.parquet"))
     longest = max(len(p.split(" ")) for p in phrases)

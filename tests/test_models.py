@@ -99,3 +99,13 @@ def test_mentions_skip_email_and_fold_case(spark):
     )
     got = sorted(tuple(r) for r in terms.mentions(df).collect())
     assert got == [(1, "bob", 2), (1, "josé", 1), (2, "amy_1", 1)]
+
+
+def test_languages_in_place_equal_those_of_the_join(spark, data_dir):
+    model = language.fit(language.training_rows(lang_samples(spark, f"{data_dir}/sf0.001")))
+    texts = [(r["id"], r["text"]) for r in spark.read.parquet(f"{data_dir}/odd/posts.parquet").select("id", "text").distinct().limit(3000).collect()]
+    texts += [(-1, None), (-2, ""), (-3, "123 \n!"), (-4, "日本"), (-5, "A\nb c"), (-6, "ÉTÉ İ"), (-7, "le " * 40000)]
+    posts = spark.createDataFrame(texts, "id long, text string").repartition(3)
+    in_place, joined = ({r["id"]: r["language"] for r in find(posts, model).collect()} for find in (language.detect, language.detect_by_join))
+    assert in_place == joined and len(set(in_place.values())) == 5
+    assert language.detect(posts.limit(0), model).count() == 0

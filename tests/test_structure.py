@@ -205,6 +205,16 @@ def test_frequent_items_bounds(spark):
     assert all(t in got for t, n in exact.items() if n > c20 + 2 * total / 50)
 
 
+def test_frequent_items_of_flat_counts(spark):
+    from textsift.operators import sketches
+
+    flat = spark.range(30000).selectExpr("CAST(id % 15000 AS STRING) AS token")
+    tail = spark.range(900).selectExpr("CAST(-1 - id % 9 AS STRING) AS token").unionByName(flat)
+    assert {r["estimate"] for r in sketches.frequent_items(flat, "token", 100).collect()} == {2}
+    got = sketches.frequent_items(tail, "token", 100).collect()
+    assert [r["rank"] for r in got] == list(range(1, 101)) and [r["estimate"] for r in got[:9]] == [100] * 9
+
+
 def test_clusters_equal_union_find(spark):
     rows = _rand_sets(4, 150) + [(1000 + i, ["s1", "s2", "s3", "s4", "s5"]) for i in range(5)]
     sets = nd.token_sets(spark.createDataFrame(rows, "id long, tokens array<string>"))

@@ -7,6 +7,14 @@ out here once.  The same strings work in Spark (Java regex) and in RE2-based
 engines such as DuckDB, except the two patterns with back-references.
 """
 
+import re
+
+
+def for_python(pattern: str) -> str:
+    """The pattern with code points written as Python's ``re`` takes them."""
+    return re.sub(r"\\x\{([0-9a-f]+)\}", lambda code: f"\\U{int(code[1], 16):08x}", pattern)
+
+
 # Whitespace code points: U+0009-U+000D, U+001C-U+0020, U+0085, U+00A0, U+1680,
 # U+2000-U+200A, U+2028, U+2029, U+202F, U+205F, U+3000.
 WS = r"\t-\r\x{1c}-\x{20}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"

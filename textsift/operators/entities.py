@@ -1,23 +1,27 @@
 """Named-entity detection against a gazetteer, and merging of a tagger's
 sub-word labels into entity spans.
 
-Detection is a join: each post's word n-grams (n up to the longest phrase)
-are exploded into narrow ``(id, pos, n, key)`` rows and joined to the
-gazetteer, which is a fixed reference table broadcast after a size check.
-The few matching rows are grouped back per post, where a left-to-right
-longest-match pass over that post's matches picks the entities; offsets are
-then computed from the post's own word arrays.  Per-post work is bounded by
-the length of one post.
+The gazetteer is a fixed reference table.  After a size check its phrases are
+looked up in place, by a dictionary from first words to phrase lengths, in one
+pass over each post.  A gazetteer too large for that is joined instead: word
+n-grams of every phrase length are exploded into narrow rows, and the matching
+ones are grouped back per post.
 """
 
 from __future__ import annotations
 
+import re
+import string
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from textsift.functions import patterns as P
 from textsift.functions import text as T
-from textsift.session import broadcast_if_small
+from textsift.session import BROADCAST_MAX_ROWS, ship_by_value
+
+ship_by_value(__name__)
 
 
 def label_type(label: Column) -> Column:
@@ -69,6 +73,38 @@ def _sum_lengths(arr: Column, upto: Column) -> Column:
     return F.aggregate(part, F.lit(0), lambda acc, s: acc + F.length(s))
 
 
+class NameFinder:
+    """Finds gazetteer names in a text, the longest at each word from left to right."""
+
+    def __init__(self, phrases: pd.DataFrame):
+        # Of equal phrases the first by group name counts, as in the join.
+        ordered = phrases.sort_values(["entity_group", "score"], ascending=False)
+        self.known = {p: (g, None if pd.isna(s) else s) for p, g, s in zip(ordered["phrase"], ordered["entity_group"], ordered["score"])}
+        self.lengths: dict[str, list[int]] = {}
+        for phrase, n in sorted(zip(phrases["phrase"], phrases["n_words"]), key=lambda x: -x[1]):
+            lengths = self.lengths.setdefault(phrase.split(" ")[0], [])
+            if n not in lengths:
+                lengths.append(n)
+        self.word = re.compile(P.for_python(P.TOKEN))
+
+    def __call__(self, text: str) -> list[dict]:
+        cores = [word.strip(string.punctuation) for word in self.word.findall(text)]
+        if self.lengths.keys().isdisjoint(cores):
+            return []
+        starts = [m.start() + len(m[0]) - len(m[0].lstrip(string.punctuation)) for m in self.word.finditer(text)]
+        names, at = [], 0
+        while at < len(cores):
+            for n in self.lengths.get(cores[at], ()):
+                found = self.known.get(" ".join(cores[at : at + n]))
+                if found and at + n <= len(cores):
+                    start, end = starts[at], starts[at + n - 1] + len(cores[at + n - 1])
+                    names.append({"entity_group": found[0], "score": found[1], "word": text[start:end], "start": start, "end": end})
+                    at += n - 1
+                    break
+            at += 1
+        return names
+
+
 def detect_entities(posts: DataFrame, gazetteer: DataFrame, id_col: str = "id", text_col: str = "text") -> DataFrame:
     """Adds ``predicted_labels``: matched names with group, score, text and offsets.
 
@@ -79,9 +115,20 @@ def detect_entities(posts: DataFrame, gazetteer: DataFrame, id_col: str = "id",
     Posts without a match get an empty list.
     """
     phrases = prepare_gazetteer(gazetteer)
-    max_words = phrases.agg(F.max("n_words")).first()[0] or 0
-    table = broadcast_if_small(phrases)
+    if phrases.count() > BROADCAST_MAX_ROWS:
+        return detect_by_join(posts, phrases, id_col, text_col)
+    finder = posts.sparkSession.sparkContext.broadcast(NameFinder(phrases.toPandas()))
 
+    @F.pandas_udf(ENTITY_ARRAY)
+    def names(texts: pd.Series) -> pd.Series:
+        return texts.map(finder.value)
+
+    return posts.withColumn("predicted_labels", names(T.text_or_empty(text_col)))
+
+
+def detect_by_join(posts: DataFrame, phrases: DataFrame, id_col: str = "id", text_col: str = "text") -> DataFrame:
+    """``detect_entities`` for any number of prepared ``phrases``."""
+    max_words = phrases.agg(F.max("n_words")).first()[0] or 0
     text = T.text_or_empty(text_col)
     # Ids are never null; stating it (and using explode_outer below) keeps the
     # branches identical, so they share one scan and shuffle of the posts.
@@ -101,7 +148,7 @@ def detect_entities(posts: DataFrame, gazetteer: DataFrame, id_col: str = "id",
         candidates = rows if candidates is None else candidates.unionByName(rows)
     if candidates is None:
         return posts.withColumn("predicted_labels", F.array().cast(ENTITY_ARRAY))
-    matches = candidates.join(table, ["phrase", "n_words"]).select(
+    matches = candidates.join(phrases, ["phrase", "n_words"]).select(
         "_id", "pos", "n_words", "entity_group", "score"
     )
     ordered = F.array_sort(

@@ -3,25 +3,30 @@
 Training is two aggregates over labelled sentences: counts per
 ``(language, gram)`` and per language.  The model is a table with one row per
 gram and one log-probability column per language (add-one smoothing), plus a
-log-prior row.  Scoring explodes each post's grams, joins them to the model
-(broadcast after a size check: its size depends on the labelled sentences,
-not on the corpus), and sums the log-probabilities per post; rows of one post
-sit together, so the sum is combined map-side into about one row per post.
-Text without any letter is ``'unknown'``.
+log-prior row.  Its size depends on the labelled sentences, not on the corpus:
+after a size check every post is scored in place, by looking its grams up in
+sorted arrays.  A larger model is joined to the exploded grams instead, and
+the log-probabilities are summed per post.  Text without any letter is
+``'unknown'``.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from textsift.functions import text as T
-from textsift.session import broadcast_if_small
+from textsift.session import BROADCAST_MAX_ROWS, ship_by_value
+
+ship_by_value(__name__)
 
 GRAM = 3
 SMOOTHING = 1.0
 UNKNOWN = "unknown"
 PRIOR_GRAM = "\u0000prior"
+CHARACTERS_AT_ONCE = 1_000_000
 
 
 def char_grams(text: Column | str, n: int = GRAM) -> Column:
@@ -91,14 +96,62 @@ def model_languages(model: DataFrame) -> list[str]:
     return [c[3:] for c in model.columns if c.startswith("lp_")]
 
 
+def _codes(characters: np.ndarray) -> np.ndarray:
+    """One number for each run of three characters."""
+    wide = characters.astype(np.int64)
+    return wide[:-2] << 42 | wide[1:-1] << 21 | wide[2:]
+
+
+class Scorer:
+    """The model as sorted arrays, scoring many texts at a time."""
+
+    def __init__(self, model: pd.DataFrame, languages: list[str]):
+        self.languages = sorted(languages)
+        weights = model[[f"lp_{lang}" for lang in self.languages]].to_numpy()
+        is_prior = (model["gram"] == PRIOR_GRAM).to_numpy()
+        self.prior = weights[is_prior][0]
+        codes = np.array([_codes(np.array([*map(ord, gram)]))[0] for gram in model["gram"][~is_prior]], np.int64)
+        order = np.argsort(codes)
+        self.codes, self.weights = codes[order], weights[~is_prior][order]
+
+    def __call__(self, texts: list[str]) -> list[str]:
+        """Languages of lower-case texts whose letter runs have a space on each side."""
+        characters = np.frombuffer("\n".join([*texts, ""]).encode("utf-32-le"), np.uint32)
+        ends = characters == ord("\n")
+        # Runs of letters are apart, so a gram never has a space in its middle.
+        at = np.flatnonzero((characters[1:-1] != ord(" ")) & ~(ends[:-2] | ends[1:-1] | ends[2:])) if len(characters) > 2 else np.empty(0, int)
+        post = np.cumsum(ends)[at]
+        codes = _codes(characters)[at] if len(at) else at
+        place = np.minimum(np.searchsorted(self.codes, codes), len(self.codes) - 1)
+        known = self.codes[place] == codes if len(self.codes) else np.zeros(len(at), bool)
+        totals = [np.bincount(post[known], self.weights[place[known], k], len(texts)) + prior for k, prior in enumerate(self.prior)]
+        names = np.array(self.languages, object)[np.argmax(totals, axis=0)]
+        return np.where(np.bincount(post, minlength=len(texts)) > 0, names, UNKNOWN).tolist()
+
+
 def detect(posts: DataFrame, model: DataFrame, id_col: str = "id", text_col: str = "text", out_col: str = "language") -> DataFrame:
     """Adds ``out_col``: the most likely language, or 'unknown' for text without letters.
 
     ``posts`` must hold one row per ``id_col`` value.  Ties go to the
     language first in name order.
     """
+    if model.count() > BROADCAST_MAX_ROWS:
+        return detect_by_join(posts, model, id_col, text_col, out_col)
+    scorer = posts.sparkSession.sparkContext.broadcast(Scorer(model.toPandas(), model_languages(model)))
+
+    @F.pandas_udf("string")
+    def language(texts: pd.Series) -> pd.Series:
+        pieces = texts.groupby(texts.str.len().cumsum() // CHARACTERS_AT_ONCE, sort=False)
+        return pd.Series([name for _, piece in pieces for name in scorer.value(piece.tolist())], dtype=object)
+
+    letters = F.regexp_replace(F.lower(T.text_or_empty(text_col)), r"\P{L}+", " ")
+    return posts.withColumn(out_col, language(F.concat(F.lit(" "), letters, F.lit(" "))))
+
+
+def detect_by_join(posts: DataFrame, model: DataFrame, id_col: str = "id", text_col: str = "text", out_col: str = "language") -> DataFrame:
+    """``detect`` for a model of any size."""
     languages = model_languages(model)
-    grams_model = broadcast_if_small(model.filter(F.col("gram") != PRIOR_GRAM))
+    grams_model = model.filter(F.col("gram") != PRIOR_GRAM)
     prior = model.filter(F.col("gram") == PRIOR_GRAM)
     # Ids are never null; with that filter stated and explode_outer (which
     # adds no inferred filter), the scoring branch and the final join share

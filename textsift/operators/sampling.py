@@ -1,8 +1,7 @@
 """First rows and exact-size samples, both without a full sort or shuffle.
 
-``first_n`` ranks ids with ``dense_rank`` and filters on it, which Spark
-plans as a per-partition group limit: every partition forwards at most ``n``
-distinct ids (with their copies) before the single final merge.
+``first_n`` finds the ``n``-th smallest id from the ids alone, each partition
+forwarding at most ``n`` of them, and then reads only the rows up to that id.
 
 ``sample_n`` draws a repeatable exact-size sample.  Each id gets a uniform
 hash of ``(seed, id)``; rows whose hash falls under a threshold slightly above
@@ -21,8 +20,8 @@ from pyspark.sql import functions as F
 
 def first_n(df: DataFrame, n: int = 5, id_col: str = "id", rank_col: str = "rank") -> DataFrame:
     """The ``n`` rows with the smallest ids, copies of one id counted once."""
-    ranked = df.withColumn("_dr", F.dense_rank().over(Window.orderBy(id_col)))
-    head = ranked.filter(F.col("_dr") <= n).drop("_dr").dropDuplicates([id_col])
+    ids = df.select(id_col).distinct().orderBy(id_col).limit(n)
+    head = df.filter(F.col(id_col) <= ids.agg(F.max(id_col)).scalar()).dropDuplicates([id_col])
     return head.withColumn(rank_col, F.row_number().over(Window.orderBy(id_col)).cast("int"))
 
 

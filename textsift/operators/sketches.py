@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from textsift.operators.profile import top_k
-from textsift.session import shuffle_partitions
+from textsift.session import checkpoint_root, shuffle_partitions
 
 
 def frequent_items(items: DataFrame, col: str, k: int, counters: int = 2000) -> DataFrame:
@@ -18,8 +18,10 @@ def frequent_items(items: DataFrame, col: str, k: int, counters: int = 2000) ->
     returned.
 
     Every task summarises its own items; the summaries are merged in groups
-    first, so that no task reads those of the whole input.
+    first, so that no task reads those of the whole input.  Where too few items
+    stand out from the rest for the summaries to name ``k``, all are counted.
     """
+    checkpoint_root(items.sparkSession)
     # A sketch of m items over-counts by at most 2.625 T / m.
     tracked = 3 * counters
     group = F.pmod(F.spark_partition_id(), F.lit(shuffle_partitions(items.sparkSession)))
@@ -30,4 +32,7 @@ def frequent_items(items: DataFrame, col: str, k: int, counters: int = 2000) ->
     )
     merged = sketches.agg(F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"))
     found = merged.select(F.inline(F.expr(f"approx_top_k_estimate(sketch, {k})"))).withColumnRenamed("count", "estimate")
+    found = found.checkpoint()
+    if found.count() < k:
+        found = items.groupBy(F.col(col).alias("item")).agg(F.count("*").alias("estimate"))
     return top_k(found, k, [F.desc("estimate"), F.asc("item")]).select("rank", "item", "estimate")

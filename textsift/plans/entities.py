@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from textsift.functions.text import text_or_empty
 from textsift.operators import entities, quality
+from textsift.session import broadcast_if_small
 from textsift.sources.tables import gazetteer, posts, token_labels
 
 
@@ -29,6 +30,11 @@ def entity_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def group_entity_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Entity spans from the tagger's sub-word labels, with the covered text."""
-    texts = quality.distinct_posts(posts(spark, tables_dir).select("id", "text"))
-    return entities.group_entity_spans(token_labels(spark, tables_dir), texts)
+    """Entity spans from the tagger's sub-word labels, with the covered text.
+
+    Only few posts have names, so posts without any leave before texts are shuffled.
+    """
+    labels = token_labels(spark, tables_dir)
+    tagged = broadcast_if_small(labels.filter("label != 'O'").select("id").distinct())
+    texts = posts(spark, tables_dir).select("id", "text").join(tagged, "id", "left_semi")
+    return entities.group_entity_spans(labels, quality.distinct_posts(texts))
