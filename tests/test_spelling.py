@@ -94,7 +94,9 @@ def test_suggestions_equal_brute_force(spark):
         assert got.get(w) == expected, w
 
 
-def test_correct_posts_equals_python_corrector(spark, data_dir):
+@pytest.mark.parametrize("in_place", [500_000, -1])
+def test_correct_posts_equals_python_corrector(spark, data_dir, monkeypatch, in_place):
+    monkeypatch.setattr(S, "IN_PLACE_MAX_ROWS", in_place)
     import pandas as pd
     import regex
 

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from textsift.functions.dates import post_day, post_timestamp
+from textsift.operators.sentiment import contrast
 
 # Rows per id range of the running maximum (each range is one window
 # partition), and the most ranges used.
@@ -75,6 +76,31 @@ def daily_volume(posts: DataFrame) -> DataFrame:
     )
 
 
+def rising_terms(posts: DataFrame, k: int, days_before: int = 7) -> DataFrame:
+    """``(day, rank, token, posts, before, users, z)``: each day's ``k`` words that rose most.
+
+    ``posts`` holds one row per id with ``day``, ``user`` and ``words``.  A
+    word's share of the day's posts is compared with its share in all posts of
+    the ``days_before`` days, by the z-score of their log odds ratio.  Days
+    without any post in that time give no rows, nor do words that did not rise.
+    """
+    number = F.unix_date("day")
+    earlier = Window.orderBy(number).rangeBetween(-days_before, -1)
+    # One row per day, so the window is small.
+    sizes = posts.groupBy("day").agg(F.count("*").alias("all_posts")).withColumn("all_before", F.sum("all_posts").over(earlier))
+    daily = (
+        posts.select("day", "user", F.explode(F.array_distinct("words")).alias("token"))
+        .groupBy("day", "token")
+        .agg(F.count("*").alias("posts"), F.count_distinct("user").alias("users"))
+    )
+    before = F.sum("posts").over(Window.partitionBy("token").orderBy(number).rangeBetween(-days_before, -1))
+    counts = daily.withColumn("before", F.coalesce(before, F.lit(0))).join(sizes.filter("all_before > 0"), "day")
+    _, z = contrast(F.col("posts"), F.col("all_posts"), F.col("before"), F.col("all_before"))
+    rank = F.row_number().over(Window.partitionBy("day").orderBy(F.desc("z"), "token"))
+    rising = counts.withColumn("z", z).filter("z > 1e-9").withColumn("rank", rank).filter(F.col("rank") <= k)
+    return rising.select("day", "rank", "token", "posts", "before", "users", "z")
+
+
 def record_status(record: DataFrame) -> Column:
     return (
         F.when(F.col("text").isNull(), "no_text")

@@ -242,3 +242,18 @@ def group_entity_spans(token_labels: DataFrame, posts: DataFrame, id_col: str =
         F.col("char_end").cast("int"),
         F.substr(T.text_or_empty("_text"), F.col("char_start") + 1, F.col("char_end") - F.col("char_start")).alias("word"),
     )
+
+
+def missed_names(spans: DataFrame, scanned: DataFrame) -> DataFrame:
+    """``(name, entity_group, posts, mentions, score)`` of the spans that share no character with a scanned name.
+
+    ``spans`` are those of ``group_entity_spans``, ``scanned`` the posts with
+    their ``predicted_labels``.  A name is the span's words without the
+    punctuation around them; spans without any are left out.
+    """
+    found = F.exists("predicted_labels", lambda name: (name["start"] < F.col("char_end")) & (name["end"] > F.col("char_start")))
+    name = F.array_join(F.filter(F.transform(_words(F.col("word")), _core), lambda core: core != ""), " ")
+    missed = spans.join(scanned.select("id", "predicted_labels"), "id").filter(~found).withColumn("name", name)
+    return missed.filter("name != ''").groupBy("name", "entity_group").agg(
+        F.count_distinct("id").alias("posts"), F.count("*").alias("mentions"), F.avg("score").alias("score")
+    )

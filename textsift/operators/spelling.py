@@ -22,13 +22,16 @@ from pyspark.sql.types import IntegerType
 
 from textsift.functions import text as T
 from textsift.session import broadcast_if_small, ship_by_value, shuffle_partitions
+from textsift.sources.writers import written
 
-# The distance helper runs in Python workers; ship it with the UDF so the
+# The helpers below run in Python workers; ship it with the UDF so the
 # package need not be installed on executors.
 ship_by_value(__name__)
 
 MAX_DISTANCE = 2
 PREFIX = 7
+# Posts are corrected in place while no more distinct tokens than this have a suggestion.
+IN_PLACE_MAX_ROWS = 500_000
 
 
 def load_dictionary(raw: DataFrame, lower: bool = False) -> DataFrame:
@@ -240,27 +243,39 @@ def correct_texts(
     is a term stays, any other token takes its closest term or stays as is.
     With ``keep_known`` the dictionary must be lower-cased; tokens whose
     lower case is a term, or that are all digits, stay, and the rest are
-    looked up in lower case.  Only unknown tokens are exploded and shuffled;
-    replacements return to their posts as a per-post map joined on the id.
+    looked up in lower case.
+
+    Suggestions for all distinct tokens are written first.  While they are few,
+    every post is corrected in place; beyond that they are joined, and as both
+    sides of the join are plain tables, Spark can split a frequent token.
     """
-    dictionary = dictionary.select("term", "count")
-    dict_small = broadcast_if_small(dictionary.select("term"))
-    # Ids are never null; saying so up front gives every branch below the
-    # same filter, so they share one scan and shuffle of the posts.
-    with_tokens = posts.filter(F.col(id_col).isNotNull()).withColumn("_tokens", squeezed_tokens(text_col))
-    # explode_outer keeps Spark from pushing an inferred "has tokens" filter
-    # below the de-duplication, which would stop this branch and the final
-    # join from sharing one scan and shuffle of the posts.
-    exploded = with_tokens.select(
-        F.col(id_col).alias("_id"), F.posexplode_outer("_tokens").alias("_pos", "_token")
-    ).filter(F.col("_token").isNotNull())
-    lookup = F.lower("_token") if keep_known else F.col("_token")
-    exploded = exploded.withColumn("lookup", lookup)
+    tokens = squeezed_tokens(text_col)
+    lookups = F.transform(tokens, F.lower) if keep_known else tokens
+    seen = posts.select(F.explode(lookups).alias("lookup")).distinct()
     if keep_known:
-        exploded = exploded.filter(~F.col("_token").rlike("^[0-9]+$"))
-    unknown = exploded.join(dict_small, exploded["lookup"] == dict_small["term"], "left_anti")
-    suggestions = suggest(unknown.select("lookup").distinct(), spelling_index(dictionary))
-    replaced = unknown.join(suggestions, "lookup").select("_id", "_pos", "suggestion")
+        seen = seen.filter(~F.col("lookup").rlike("^[0-9]+$"))
+    terms = broadcast_if_small(dictionary.select(F.col("term").alias("lookup")))
+    index = written(spelling_index(dictionary.select("term", "count")), "spelling-index")
+    suggestions = written(suggest(seen.join(terms, "lookup", "left_anti"), index), "suggestions")
+    if suggestions.count() > IN_PLACE_MAX_ROWS:
+        return _correct_by_join(posts, suggestions, lookups, id_col, text_col, out_col)
+    found = suggestions.select("lookup", "suggestion").toPandas()
+    fixes = posts.sparkSession.sparkContext.broadcast(dict(zip(found["lookup"], found["suggestion"])))
+
+    @F.pandas_udf("string")
+    def corrected(texts: pd.Series, keys: pd.Series) -> pd.Series:
+        fix = fixes.value.get
+        return pd.Series([" ".join(map(fix, key.split(" "), text.split(" "))) for text, key in zip(texts, keys)], dtype=object)
+
+    # Tokens hold no white space, so they can travel as one string.
+    return posts.withColumn(out_col, corrected(F.array_join(tokens, " "), F.array_join(lookups, " ")))
+
+
+def _correct_by_join(posts: DataFrame, suggestions: DataFrame, lookups: Column, id_col: str, text_col: str, out_col: str) -> DataFrame:
+    """Adds ``out_col``, with replacements returning to their posts as a per-post map joined on the id."""
+    with_tokens = posts.withColumn("_tokens", squeezed_tokens(text_col))
+    exploded = posts.select(F.col(id_col).alias("_id"), F.posexplode(lookups).alias("_pos", "lookup"))
+    replaced = exploded.join(suggestions, "lookup").select("_id", "_pos", "suggestion")
     per_post = replaced.groupBy("_id").agg(
         F.map_from_entries(F.collect_list(F.struct("_pos", "suggestion"))).alias("_fix")
     )

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from textsift.functions.dates import post_timestamp
+from textsift.functions.dates import post_day, post_timestamp
 from textsift.operators import activity, quality
+from textsift.operators.sentiment import with_words
 from textsift.session import output_path
 from textsift.sources.tables import posts
 from textsift.sources.writers import write_table
@@ -48,3 +49,9 @@ def validate_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     write_table(written.filter(F.col("status") == "ok").drop("status"), output_path(spark, "clean_posts", tables_dir))
     write_table(written.filter(F.col("status") != "ok"), output_path(spark, "quarantined_posts", tables_dir))
     return written.select("id", "status")
+
+
+def trending_terms(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
+    """For each day the ``k`` words that rose most against the seven days before."""
+    dated = quality.distinct_posts(posts(spark, tables_dir).select("id", "date", "user", "text")).withColumn("day", post_day("date"))
+    return activity.rising_terms(with_words(dated.filter("day IS NOT NULL")), k)

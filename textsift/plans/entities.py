@@ -10,6 +10,7 @@ from textsift.functions.text import text_or_empty
 from textsift.operators import entities, quality
 from textsift.session import broadcast_if_small
 from textsift.sources.tables import gazetteer, posts, token_labels
+from textsift.sources.writers import written
 
 
 def sensitive_entity_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -29,12 +30,22 @@ def entity_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def group_entity_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Entity spans from the tagger's sub-word labels, with the covered text.
+def _tagged_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Id and text of the distinct posts in which the tagger found a name.
 
-    Only few posts have names, so posts without any leave before texts are shuffled.
+    They are few, so the others leave before texts are shuffled.
     """
-    labels = token_labels(spark, tables_dir)
-    tagged = broadcast_if_small(labels.filter("label != 'O'").select("id").distinct())
-    texts = posts(spark, tables_dir).select("id", "text").join(tagged, "id", "left_semi")
-    return entities.group_entity_spans(labels, quality.distinct_posts(texts))
+    tagged = broadcast_if_small(token_labels(spark, tables_dir).filter("label != 'O'").select("id").distinct())
+    return quality.distinct_posts(posts(spark, tables_dir).select("id", "text").join(tagged, "id", "left_semi"))
+
+
+def group_entity_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Entity spans from the tagger's sub-word labels, with the covered text."""
+    return entities.group_entity_spans(token_labels(spark, tables_dir), _tagged_posts(spark, tables_dir))
+
+
+def missed_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Names that the tagger found and the gazetteer scan did not, with posts, mentions and mean score."""
+    tagged = written(_tagged_posts(spark, tables_dir), "tagged-posts")
+    spans = entities.group_entity_spans(token_labels(spark, tables_dir), tagged)
+    return entities.missed_names(spans, entities.detect_entities(tagged, gazetteer(spark, tables_dir)))

@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textsift.operators import quality
-from textsift.session import output_path, scratch_path
+from textsift.session import output_path
 from textsift.sources.csv import read_flagged_posts
 from textsift.sources.tables import FLAG_COLUMNS, FLAGGED_POSTS_SCHEMA, flagged_posts, posts
-from textsift.sources.writers import write_posts, write_table
+from textsift.sources.writers import write_posts, write_table, written
 
 DERIVED_COLUMNS = ["tweet_length_chars", "tweet_length_words", *FLAG_COLUMNS]
 
@@ -61,8 +61,7 @@ def refresh_flagged_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     texts = quality.distinct_posts(posts(spark, tables_dir).select("id", "text"))
     current = quality.add_quality_flags(quality.flag_duplicates(texts))
-    staged = scratch_path(spark, "flagged-posts")
-    write_table(compare_with_current(quality.distinct_posts(flagged_posts(spark, tables_dir)), current), staged)
-    compared = spark.read.parquet(staged)
+    stored = quality.distinct_posts(flagged_posts(spark, tables_dir))
+    compared = written(compare_with_current(stored, current), "compared-flags")
     write_table(refreshed(compared), output_path(spark, "refreshed_flagged_posts", tables_dir))
     return changed_values(compared)

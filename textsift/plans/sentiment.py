@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textsift.operators import quality, sentiment
-from textsift.session import output_path, scratch_path
+from textsift.session import output_path
 from textsift.sources.tables import posts
-from textsift.sources.writers import write_table
+from textsift.sources.writers import write_table, written
 
 TEST_PARTS = 5  # one part in five of the usable posts is kept for testing
 FOLDS = 5
@@ -24,9 +24,7 @@ def labelled_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     distinct = quality.distinct_posts(posts(spark, tables_dir).select("id", "text", "target"))
     flagged = quality.add_quality_flags(quality.flag_duplicates(distinct))
     usable = F.coalesce(F.col("target").isin(0, 1), F.lit(False)) & quality.keep_condition()
-    path = scratch_path(spark, "labelled-posts")
-    write_table(sentiment.with_words(flagged).select("id", "text", "target", "words", usable.alias("usable")), path)
-    return spark.read.parquet(path)
+    return written(sentiment.with_words(flagged).select("id", "text", "target", "words", usable.alias("usable")), "labelled-posts")
 
 
 def _part(parts: int):
@@ -80,10 +78,7 @@ def suspect_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     for part in scored[1:]:
         result = result.unionByName(part)
     other_label = F.when(F.col("target") == 1, 1 - F.col("probability")).otherwise(F.col("probability"))
-    judged = result.select("id", "text", "target", "probability", (other_label > SURE).cast("int").alias("suspect"))
-    path = scratch_path(spark, "judged-labels")
-    write_table(judged, path)
-    judged = spark.read.parquet(path)
+    judged = written(result.select("id", "text", "target", "probability", (other_label > SURE).cast("int").alias("suspect")), "judged-labels")
     write_table(judged.filter("suspect = 1").drop("suspect"), output_path(spark, "suspect_posts", tables_dir))
     return judged.drop("text")
 

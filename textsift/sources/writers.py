@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from textsift.session import scratch_path
+
 # The last code point of encodings that cannot write every character.
 LAST_CHARACTER = {"ISO-8859-1": 0xFF, "US-ASCII": 0x7F}
 
@@ -21,6 +23,13 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     writer.parquet(path)
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once to the shared scratch folder and read back, for jobs that read it more than once."""
+    path = scratch_path(df.sparkSession, name)
+    write_table(df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_posts(df: DataFrame, path: str, format: str = "parquet", encoding: str = "ISO-8859-1") -> None:
     """Hands a posts table to the next step, as Parquet or as a headerless CSV export.
 
