@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from textsift.operators import profile as prof
 from textsift.operators import sketches, tagging, terms
 from textsift.operators.quality import distinct_posts
-from textsift.session import checkpoint_root
+from textsift.session import checkpoint_root, output_path
 from textsift.sources.tables import pos_lexicon, posts, stop_words
+from textsift.sources.writers import write_table, written
 
 
 def _token_arrays(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -85,6 +86,24 @@ def top_nouns(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
     return _top_nouns(_tokens(spark, tables_dir), pos_lexicon(spark, tables_dir), k)
 
 
+def post_topics(spark: SparkSession, tables_dir: str, topics: int = 20) -> DataFrame:
+    """The main topic of every post, learned from the words of all; saves the model and each topic's typical words.
+
+    Stop words and numbers don't count.  Posts without any other word have no topic.
+    """
+    stops = [r["word"] for r in stop_words(spark, tables_dir).select(F.lower("word").alias("word")).filter("word IS NOT NULL").distinct().collect()]
+    content = F.filter("tokens", lambda t: ~F.lower(t).isin(stops) & ~t.rlike("^[0-9]+$"))
+    all_posts = written(_token_arrays(spark, tables_dir).select("id", content.alias("words")), "content-words")
+    with_words = all_posts.filter("size(words) > 0")
+    if with_words.isEmpty():
+        return all_posts.select("id", F.lit(None).cast("int").alias("topic"))
+    model = terms.fit_topics(with_words, topics)
+    model.write().overwrite().save(output_path(spark, "topic_model", tables_dir))
+    placed = written(model.transform(with_words).select("id", "words", "topic"), "topics")
+    write_table(terms.typical_words(placed), output_path(spark, "topic_words", tables_dir))
+    return placed.select("id", "topic").unionByName(all_posts.filter("size(words) = 0").select("id", F.lit(None).cast("int").alias("topic")))
+
+
 def corpus_exploration(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The four exploration tables in one: words (100), nouns, bigrams, trigrams (20 each).
 
