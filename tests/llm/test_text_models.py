@@ -1,6 +1,7 @@
 import math
 import os
 import random
+import textwrap
 import zlib
 from collections import Counter
 
@@ -50,6 +51,22 @@ def test_main_text_keeps_all_sections_and_wrapped_articles():
     assert main_text(f"<body><div><h1>Title</h1><p>{short}</p></div><div id=comments><p>{long}</p></div></body>") == f"Title\n{short.strip()}"
 
 
+def test_main_text_inside_forms_and_beside_inline_adverts():
+    # Made-up pages: one form around everything, ids with ordinary words, adverts within a line, and deep nesting.
+    long = "A long paragraph about terms of notice and searching. " * 6
+    text = long.strip()
+    article = f"<h1>Title</h1><p>{long}</p><p>{long}</p>"
+    assert main_text(f"<body><form><nav>Menu</nav><div>{article}</div><p><input><button>Go</button></p></form></body>") == f"Title\n{text}\n{text}"
+    assert main_text(f"<body><div>{article}</div><form><p>Your name</p></form></body>") == f"Title\n{text}\n{text}"
+    assert main_text("<body><form><p>User name</p><p>Password</p></form></body>") == ""
+    named = f'<article><h2 id="notice-periods">Notice periods</h2><div id="search-algorithms"><p>{long}</p></div><div class="site-nav">Menu</div></article>'
+    assert main_text(named) == f"Notice periods\n{text}"
+    advert = '<span class="ad"><span>Buy</span> this now</span><i hidden><i>x</i> y</i>'
+    assert main_text(f"<article><p>{long}{advert} More.</p></article>") == f"{text} More."
+    n = 2000
+    assert main_text("<body>" + "<div class=ad>" * n + "</div>" * n + "<div>" * n + f"<p>{long}</p>" * n) == "\n".join([text] * n)
+
+
 def test_every_page_is_answered(spark):
     rows = [(1, "u", None, 5), (1, None, "<p>a é</p>", 5), (None, "u", "", 5)]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string, n_chars int")
@@ -66,6 +83,17 @@ def test_licenses_survive_harmless_changes(spark, documents):
     assert rows == {1: ("MIT", []), 2: (None, []), 3: (None, ["GPL-3.0"]), 4: (None, []), 5: (None, ["CC-BY-NC-4.0", "MIT"]), 6: (None, [])}
 
 
+@pytest.mark.parametrize("line", ["Copyright (c) 2020 Somebody", "(c) 2020 Somebody", "© Somebody", "Copyright 2020, Somebody. All rights reserved."])
+def test_licenses_are_known_at_any_line_width(spark, documents, line):
+    known = [(licence, text) for licence, text in TEXTS if len(text) > 200]
+    pairs, expected = [], {}
+    for licence, text in known:
+        for width in (61, 72, 81):
+            expected[len(pairs)] = licence
+            pairs.append((len(pairs), f"{line}\n\n" + "\n".join(textwrap.fill(part, width) for part in text.split("\n"))))
+    assert {r["doc_id"]: r["license"] for r in scan_licenses(documents(pairs), default_licenses(spark)).collect()} == expected
+
+
 def test_ngram_model_is_a_distribution_and_prefers_seen_text():
     text = sentence(random.Random(1), 3000).encode()
     found, counts = np.unique(np.concatenate(list(codes(text))), return_counts=True)
@@ -88,6 +116,15 @@ def test_quality_measures_and_verdict(documents):
     assert rows[102]["n_repeat_words"] == 100 and rows[100]["n_words"] == 0
 
 
+def test_documents_alone_or_beside_many_copies_are_kept(spark):
+    rng = random.Random(8)
+    rows = [(i, sentence(rng, 120), f"l{i}") for i in range(20)]  # each alone in its language
+    rows += [(100 + i, sentence(rng, 120), "many") for i in range(20)] + [(200 + i, rows[0][1], "many") for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string").repartition(3)
+    assert all(r["kept"] for r in judge_documents(docs).collect() if r["doc_id"] < 200)
+    assert judge_documents(docs.limit(0)).count() == 0
+
+
 def test_language_model_scores(documents):
     rng = random.Random(3)
     tongues = [[f"{sentence(rng, 1)}{k}" for _ in range(20)] for k in range(4)]  # a text keeps to one tongue

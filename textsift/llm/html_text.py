@@ -14,8 +14,10 @@ element around the article itself announces nothing.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterable, Iterator
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -27,13 +29,14 @@ from textsift.llm.tables import text_or_empty
 SMOOTHING = 1.5
 REGION_SHARE = 0.7
 LEFT_SHARE = 0.05
+LONG_LINE = 100
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp small span "
     "strike strong sub sup time tt u var br wbr img".split()
 )
 ASIDE_TAGS = frozenset(
-    "head nav header footer aside form script style noscript template iframe object svg math canvas button select "
+    "head nav header footer aside script style noscript template iframe object svg math canvas button select "
     "textarea dialog menu audio video title".split()
 )
 ASIDE_NAMES = frozenset(
@@ -42,6 +45,12 @@ ASIDE_NAMES = frozenset(
     "cookies consent gdpr notice notices alert popup modal newsletter subscribe signup login share sharing social "
     "related recommended pagination pager widget toolbar complementary contentinfo search".split()
 )
+# Words that say where or how an element is, not what it holds.
+PLACE_NAMES = frozenset(
+    "area bar block bottom box btn button buttons col container content custom fixed form global group html icon icons "
+    "in inner item items left link links list main mobile outer page panel post posts primary right row secondary "
+    "section site slot text title top unit up wrap wrapper articles".split()
+)
 REGION_TAGS = frozenset(["html", "body", "main", "article"])
 CLOSED_BY_SAME = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 GROUPS = frozenset("ul ol dl table tbody thead tfoot select menu".split())
@@ -49,14 +58,17 @@ WORD = re.compile(r"[a-z]+")
 
 
 def _is_named_aside(tag: str, attributes: list[tuple[str, str | None]]) -> bool:
-    """Whether an element's names say that it is not part of the article."""
+    """Whether an element's names say that it is not part of the article.
+
+    ``site-nav`` does, ``notice-periods`` is about something else.
+    """
     if tag in REGION_TAGS:
         return False
     for name, value in attributes:
         if name in ("class", "id", "role"):
             for part in (value or "").lower().split():
                 words = WORD.findall(part)
-                if words and words[0] not in ("has", "no", "with") and not ASIDE_NAMES.isdisjoint(words):
+                if not ASIDE_NAMES.isdisjoint(words) and all(word in ASIDE_NAMES or word in PLACE_NAMES for word in words):
                     return True
     return False
 
@@ -76,19 +88,33 @@ def _is_aside(tag: str, attributes: list[tuple[str, str | None]]) -> bool:
     return False
 
 
+class Line(NamedTuple):
+    text: str
+    tags: int
+    linked: int  # characters inside links
+    element: int  # the innermost element around it
+
+
 class PageLines(HTMLParser):
-    """Collects a page's lines: text, number of tags, share of link text, and the elements around them."""
+    """Collects a page's lines and the elements around them.
+
+    Elements are numbered as they open, from 1, so element ``e`` holds those
+    from ``e`` to ``last[e]``.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, int]] = []
+        self.open_tags: Counter[str] = Counter()
         self.asides = 0
-        self.elements = 0
         self.links = 0
-        self.lines: list[tuple[str, int, int, tuple[int, ...]]] = []
+        self.lines: list[Line] = []
+        self.parent, self.last = [0], [0]
         self.semantic: set[int] = set()
         self.named_asides: set[int] = set()
+        self.forms: set[int] = set()
         self.around_article: set[int] = set()
+        self.open_named: list[int] = []
         self._start_line()
 
     def _start_line(self) -> None:
@@ -98,11 +124,16 @@ class PageLines(HTMLParser):
     def _end_line(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
-            self.lines.append((text, self.tags, self.linked, tuple(number for _, number in self.open)))
+            self.lines.append(Line(text, self.tags, self.linked, self.open[-1][1] if self.open else 0))
         self._start_line()
 
     def _pop(self, at: int) -> None:
-        self.asides -= sum(number < 0 for _, number in self.open[at:])
+        for tag, number in self.open[at:]:
+            self.asides -= number < 0
+            self.open_tags[tag] -= 1
+            self.last[abs(number)] = len(self.last) - 1
+        while self.open_named and self.open_named[-1] >= abs(self.open[at][1]):
+            self.open_named.pop()
         del self.open[at:]
 
     def _find(self, tags: set[str] | frozenset[str]) -> int:
@@ -128,20 +159,28 @@ class PageLines(HTMLParser):
         elif tag == "a":
             self.links += 1
         aside = _is_aside(tag, attrs)
-        named = not aside and bool(attrs) and _is_named_aside(tag, attrs)
-        if tag in VOID or inline and not aside and not named:
+        named = not aside and (tag == "form" or bool(attrs) and _is_named_aside(tag, attrs))
+        if named and inline:  # it shares its line with the text around it
+            aside, named = True, False
+        if tag in VOID or inline and not aside and not self.asides:
             return
-        self.elements += 1
-        if named:
-            self.named_asides.add(self.elements)
+        element = len(self.parent)
+        self.parent.append(abs(self.open[-1][1]) if self.open else 0)
+        self.last.append(element)
         if tag in ("article", "main"):
-            self.semantic.add(self.elements)
-        if tag in ("article", "main", "h1") and not self.asides:
-            around = {number for _, number in self.open} & self.named_asides
+            self.semantic.add(element)
+        if tag in ("article", "main", "h1") and not self.asides and self.open_named:
             if tag == "main":
-                self.named_asides -= around
-            self.around_article |= around
-        self.open.append((tag, -self.elements if aside else self.elements))
+                self.named_asides.difference_update(self.open_named)
+            self.around_article.update(self.open_named)
+            self.open_named = []
+        if named:
+            self.named_asides.add(element)
+            self.open_named.append(element)
+            if tag == "form":
+                self.forms.add(element)
+        self.open.append((tag, -element if aside else element))
+        self.open_tags[tag] += 1
         self.asides += aside
 
     def handle_endtag(self, tag: str) -> None:
@@ -151,7 +190,7 @@ class PageLines(HTMLParser):
         inline = tag in INLINE
         if not inline:
             self._end_line()
-        for at in range(len(self.open) - 1, -1, -1):
+        for at in range(len(self.open) - 1, -1, -1) if self.open_tags[tag] else ():
             if self.open[at][0] == tag:
                 self._pop(at)
                 break
@@ -167,6 +206,8 @@ class PageLines(HTMLParser):
     def close(self) -> None:
         super().close()
         self._end_line()
+        if self.open:
+            self._pop(0)
 
 
 def smoothed(ratios: np.ndarray) -> np.ndarray:
@@ -176,26 +217,49 @@ def smoothed(ratios: np.ndarray) -> np.ndarray:
     return np.convolve(np.pad(ratios, reach, mode="edge"), window / window.sum(), mode="valid")
 
 
-def without_asides(page: PageLines) -> list[tuple[str, int, int, tuple[int, ...]]]:
-    """The page's lines outside the elements that are named as asides.
+def summed(page: PageLines, lines: list[Line], values: Iterable[float]) -> list[float]:
+    """For every element, the sum of the ``values`` of the lines in it; the whole page at 0."""
+    sums = [0.0] * len(page.parent)
+    for line, value in zip(lines, values):
+        sums[line.element] += value
+    for element in range(len(sums) - 1, 0, -1):
+        sums[page.parent[element]] += sums[element]
+    return sums
+
+
+def without_asides(page: PageLines) -> list[Line]:
+    """The page's lines outside forms and the elements that are named as asides.
 
     An element that holds most of the text is none if the article or its
-    heading is in it too, or if next to nothing is left without it.
+    heading is in it too, or if next to nothing is left without it.  A form
+    without any long line stays one.
     """
     asides = set(page.named_asides)
     if not asides:
         return page.lines
-    plain = [max(0, len(text) - linked) for text, _, linked, _ in page.lines]
-    inside: dict[int, int] = {}
-    for size, (_, _, _, path) in zip(plain, page.lines):
-        for element in asides.intersection(path):
-            inside[element] = inside.get(element, 0) + size
-    total = sum(plain)
-    for element in sorted(inside):  # from the outside in
-        rest = sum(size for size, (_, _, _, path) in zip(plain, page.lines) if asides.isdisjoint(path))
-        if 2 * inside[element] > total and (element in page.around_article and 2 * rest < inside[element] or rest < LEFT_SHARE * inside[element]):
-            asides.discard(element)
-    return [line for line in page.lines if asides.isdisjoint(line[3])]
+    plain = [max(0, len(line.text) - line.linked) for line in page.lines]
+    inside = summed(page, page.lines, plain)
+    own = [0] * len(page.parent)  # text in an element but in no aside further in
+    for line, size in zip(page.lines, plain):
+        own[line.element] += size
+    for element in range(len(own) - 1, 0, -1):
+        if element not in asides:
+            own[page.parent[element]] += own[element]
+    rest = own[0]
+    for element in sorted(asides):  # from the outside in
+        if 2 * inside[element] <= inside[0]:
+            continue
+        in_it = [line for line in page.lines if element <= line.element <= page.last[element]] if element in page.forms else []
+        if in_it and element not in page.around_article and max(len(line.text) for line in in_it) < LONG_LINE:
+            break
+        if not (element in page.around_article and 2 * rest < inside[element] or rest < LEFT_SHARE * inside[element]):
+            break
+        asides.discard(element)
+        rest += own[element]
+    hidden = [False] * len(page.parent)
+    for element in range(1, len(hidden)):
+        hidden[element] = element in asides or hidden[page.parent[element]]
+    return [line for line in page.lines if not hidden[line.element]]
 
 
 def main_text(html: str) -> str:
@@ -206,38 +270,31 @@ def main_text(html: str) -> str:
     lines = without_asides(page)
     if not lines:
         return ""
-    sizes = np.array([len(text) for text, _, _, _ in lines], dtype=float)
-    density = smoothed((sizes - [linked for _, _, linked, _ in lines]).clip(0) / [tags for _, tags, _, _ in lines])
+    sizes = np.array([len(line.text) for line in lines], dtype=float)
+    density = smoothed((sizes - [line.linked for line in lines]).clip(0) / [line.tags for line in lines])
     dense = density >= min(density.std(), density.max())
-    unlinked = np.array([2 * linked <= len(text) for text, _, linked, _ in lines])
+    unlinked = np.array([2 * line.linked <= len(line.text) for line in lines])
     if (dense & unlinked).any():
         dense &= unlinked  # smoothing also lifts the menu entries next to an article
-    weights: dict[int, float] = {0: float(sizes[dense].sum())}
-    for at in np.flatnonzero(dense).tolist():
-        for element in lines[at][3]:
-            weights[element] = weights.get(element, 0.0) + sizes[at]
-    named = [element for element in page.semantic if weights.get(element, 0) >= REGION_SHARE * weights[0]]
+    weights = summed(page, lines, np.where(dense, sizes, 0).tolist())
+    named = [element for element in page.semantic if weights[element] >= REGION_SHARE * weights[0]]
     if named:
-        return "\n".join(text for text, _, _, path in lines if max(named) in path)
-    # Elements are numbered as they open, so the last that holds all dense lines is the innermost.
-    whole = [element for element, weight in weights.items() if weight >= weights[0] and (not element or page_is_block(element, lines))]
-    region = max(whole)
+        return "\n".join(line.text for line in lines if max(named) <= line.element <= page.last[max(named)])
+    # The last element to open that holds all dense lines, and not only one line, is the innermost.
+    blocks = summed(page, lines, [1] * len(lines))
+    region = max(element for element, weight in enumerate(weights) if weight >= weights[0] and (not element or blocks[element] > 1))
     # Link lists before and after the article are menus; links among its paragraphs belong to it.
     places = np.flatnonzero(dense)
-    beside = {lines[at][3][-2:-1] for at in places.tolist()}
+    beside = {page.parent[lines[at].element] for at in places.tolist()}
     kept = [
-        text
-        for at, (text, _, _, path) in enumerate(lines)
-        if (not region or region in path) and (unlinked[at] or places[0] <= at <= places[-1] or path[-2:-1] in beside)
+        line.text
+        for at, line in enumerate(lines)
+        if (not region or region <= line.element <= page.last[region])
+        and (unlinked[at] or places[0] <= at <= places[-1] or page.parent[line.element] in beside)
     ]
     return "\n".join(kept)
 
 
-def page_is_block(element: int, lines: list[tuple[str, int, int, tuple[int, ...]]]) -> bool:
-    """Whether an element holds more than a single line."""
-    return sum(element in path for _, _, _, path in lines) > 1
-
-
 def extract_pages(pages: DataFrame) -> DataFrame:
     """``(page_id, url, text, n_chars)`` for every row of ``pages (page_id, url, html, ...)``.
 

@@ -56,6 +56,31 @@ ISC_WARRANTY = (
 KEEP_NOTICE = "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software."
 KEEP_ALL = "provided that the above copyright notice and this permission notice appear in all copies."
 
+BSD_GRANT = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+    "following conditions are met:"
+)
+BSD_SOURCE = (
+    "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer."
+)
+BSD_BINARY = (
+    "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following "
+    "disclaimer in the documentation and/or other materials provided with the distribution."
+)
+BSD_NAMES = (
+    "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+    "products derived from this software without specific prior written permission."
+)
+BSD_WARRANTY = (
+    'THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES, '
+    "INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE "
+    "DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, "
+    "SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR "
+    "SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, "
+    "WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE "
+    "OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."
+)
+
 TEXTS = [
     ("MIT", f"{PERMISSION}, subject to the following conditions:\n{KEEP_NOTICE}\n{NO_WARRANTY}"),
     ("MIT", f"MIT License\n{PERMISSION}, subject to the following conditions:\n{KEEP_NOTICE}\n{NO_WARRANTY}"),
@@ -64,6 +89,15 @@ TEXTS = [
     ("ISC", f"{ISC_GRANT}, {KEEP_ALL}\n{ISC_WARRANTY}"),
     ("ISC", f"ISC License\n{ISC_GRANT}, {KEEP_ALL}\n{ISC_WARRANTY}"),
     ("0BSD", f"{ISC_GRANT}.\n{ISC_WARRANTY}"),
+    *[
+        (licence, "\n".join([*title, BSD_GRANT, *[f"{n}. {c}" if numbered else f"* {c}" for n, c in enumerate(clauses, 1)], BSD_WARRANTY]))
+        for licence, name, clauses in (
+            ("BSD-2-Clause", "BSD 2-Clause License", [BSD_SOURCE, BSD_BINARY]),
+            ("BSD-3-Clause", "BSD 3-Clause License", [BSD_SOURCE, BSD_BINARY, BSD_NAMES]),
+        )
+        for title in ([], [name])
+        for numbered in (True, False)
+    ],
 ]
 
 # Licences as notices name them: identifier and names.
@@ -86,6 +120,11 @@ NAMES = {
         for version in ("2.0", "3.0", "4.0")
     },
 }
+# A copyright line: a marker with a year or a holder behind it.  In licences, other words follow the marker where a line is cut.
+COPYRIGHT_LINE = (
+    r"(?m)^\W*(all rights reserved\b|((copyright|©|\(c\))[ \t:]*+)++"
+    r"(?!notices?\b|holders?\b|owners?\b|laws?\b|licen[sc]es?\b|interests?\b|statements?\b|disclaimers?\b|and\b|or\b|in\b|to\b|\s*$))[^\n]*$"
+)
 # What notices put before the name.
 OPENING = r"^(this \w+ is )?(licensed|released|distributed|available|published) under (the )?(terms of the )?"
 
@@ -98,7 +137,7 @@ def known_texts() -> list[tuple[str, str]]:
 
 def canonical_lines(text: Column) -> Column:
     """The lines of ``text`` that have words, without the differences that do not change a licence."""
-    out = F.regexp_replace(F.lower(text), r"(?m)^\W*(copyright|©|\(c\)|all rights reserved)\b[^\n]*$", " ")
+    out = F.regexp_replace(F.lower(text), COPYRIGHT_LINE, " ")
     for spelling, common in EQUIVALENT:
         out = F.replace(out, F.lit(spelling), F.lit(common))
     words = F.regexp_replace(out, r"[^\p{L}\p{N}\n]+", " ")
