@@ -21,9 +21,10 @@ def test_duplicate_flags_use_no_window_over_the_text(spark, tables):
     assert "partial_min" in plan
 
 
-def test_first_posts_limit_each_partition(spark, tables):
+def test_first_posts_rank_ids_alone(spark, tables):
     plan = _plan(cleaning.first_posts(spark, tables))
-    assert "WindowGroupLimit" in plan and "Partial" in plan
+    limits = [line for line in plan.split("\n") if "TakeOrderedAndProject" in line]
+    assert limits and all("text" not in line for line in limits)
 
 
 def test_flagged_examples_limit_each_partition(spark, tables):
