@@ -11,7 +11,7 @@ import pytest
 from textsift.llm.html_text import extract_pages, main_text
 from textsift.llm.licenses import TEXTS, default_licenses, scan_licenses
 from textsift.llm.pitman_yor import score_texts
-from textsift.llm.quality import SYMBOLS, KneserNey, codes, judge_documents
+from textsift.llm.quality import WordPairs, judge_documents
 from textsift.llm.queries import toxic_documents
 from textsift.llm.decontamination import benchmark_leaks, plain_words, shared_words, without_leaks
 
@@ -94,13 +94,23 @@ def test_licenses_are_known_at_any_line_width(spark, documents, line):
     assert {r["doc_id"]: r["license"] for r in scan_licenses(documents(pairs), default_licenses(spark)).collect()} == expected
 
 
-def test_ngram_model_is_a_distribution_and_prefers_seen_text():
-    text = sentence(random.Random(1), 3000).encode()
-    found, counts = np.unique(np.concatenate(list(codes(text))), return_counts=True)
-    model = KneserNey(found.astype(np.int64), counts)
-    sums = (10.0 ** model.log_probability.astype(float)).reshape(-1, SYMBOLS).sum(axis=1)
-    assert np.allclose(sums, 1, atol=1e-4)
-    assert model.perplexity(text[:500]) < 6 < model.perplexity(b"xqzw jvkp qqqq")
+def test_word_model_is_a_distribution_and_prefers_seen_order():
+    rng = random.Random(1)
+    text = [word for _ in range(2000) for word in rng.choice([[b"of", b"the", b"x%d" % rng.randrange(900)], [b"and", b"so"]])]
+    empty = WordPairs([b"and", b"of", b"so", b"the"], 900, np.empty(0, np.int64), np.empty(0, np.int64))
+    model = WordPairs(sorted(empty.kind), 900, *np.unique(empty.pairs(text), return_counts=True))
+    chances = model.probability(np.arange(25)).reshape(5, 5)
+    assert np.allclose(chances[:, 1:].sum(axis=1) + 900 * chances[:, 0], 1)
+    assert model.perplexity([b"of", b"the"] * 50) < model.perplexity([b"the", b"of"] * 50) < model.perplexity([b"zzz"] * 100)
+    assert model.perplexity([]) == 905
+
+
+def test_bad_documents_are_rejected(spark, data_dir):
+    docs, labels = (spark.read.parquet(f"{data_dir}/sf0.1/{name}.parquet") for name in ("documents", "labels"))
+    judged = judge_documents(docs).filter("NOT base_failed").join(labels, "doc_id").groupBy("quality", "kept").count().collect()
+    n = {(r["quality"], r["kept"]): r["count"] for r in judged}
+    assert n[0, False] >= 0.9 * (n[0, False] + n[0, True])
+    assert n[1, False] <= 0.01 * (n[1, False] + n[1, True])
 
 
 def test_quality_measures_and_verdict(documents):
