@@ -76,7 +76,7 @@ def _sum_lengths(arr: Column, upto: Column) -> Column:
 class NameFinder:
     """Finds gazetteer names in a text, the longest at each word from left to right."""
 
-    def __init__(self, phrases: pd.DataFrame):
+    def __init__(self, phrases: pd.DataFrame, word: re.Pattern):
         # Of equal phrases the first by group name counts, as in the join.
         ordered = phrases.sort_values(["entity_group", "score"], ascending=False)
         self.known = {p: (g, None if pd.isna(s) else s) for p, g, s in zip(ordered["phrase"], ordered["entity_group"], ordered["score"])}
@@ -85,7 +85,7 @@ class NameFinder:
             lengths = self.lengths.setdefault(phrase.split(" ")[0], [])
             if n not in lengths:
                 lengths.append(n)
-        self.word = re.compile(P.for_python(P.TOKEN))
+        self.word = word
 
     def __call__(self, text: str) -> list[dict]:
         cores = [word.strip(string.punctuation) for word in self.word.findall(text)]
@@ -117,11 +117,12 @@ def detect_entities(posts: DataFrame, gazetteer: DataFrame, id_col: str = "id",
     phrases = prepare_gazetteer(gazetteer)
     if phrases.count() > BROADCAST_MAX_ROWS:
         return detect_by_join(posts, phrases, id_col, text_col)
-    finder = posts.sparkSession.sparkContext.broadcast(NameFinder(phrases.toPandas()))
+    # Travels with the function below, so that executors need not import this package.
+    finder = NameFinder(phrases.toPandas(), re.compile(P.for_python(P.TOKEN)))
 
     @F.pandas_udf(ENTITY_ARRAY)
     def names(texts: pd.Series) -> pd.Series:
-        return texts.map(finder.value)
+        return texts.map(finder)
 
     return posts.withColumn("predicted_labels", names(T.text_or_empty(text_col)))
 

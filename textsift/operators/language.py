@@ -137,12 +137,13 @@ def detect(posts: DataFrame, model: DataFrame, id_col: str = "id", text_col: str
     """
     if model.count() > BROADCAST_MAX_ROWS:
         return detect_by_join(posts, model, id_col, text_col, out_col)
-    scorer = posts.sparkSession.sparkContext.broadcast(Scorer(model.toPandas(), model_languages(model)))
+    # Travels with the function below, so that executors need not import this package.
+    scorer = Scorer(model.toPandas(), model_languages(model))
 
     @F.pandas_udf("string")
     def language(texts: pd.Series) -> pd.Series:
         pieces = texts.groupby(texts.str.len().cumsum() // CHARACTERS_AT_ONCE, sort=False)
-        return pd.Series([name for _, piece in pieces for name in scorer.value(piece.tolist())], dtype=object)
+        return pd.Series([name for _, piece in pieces for name in scorer(piece.tolist())], dtype=object)
 
     letters = F.regexp_replace(F.lower(T.text_or_empty(text_col)), r"\P{L}+", " ")
     return posts.withColumn(out_col, language(F.concat(F.lit(" "), letters, F.lit(" "))))
