@@ -10,7 +10,7 @@ import pytest
 
 from textsift.llm.html_text import extract_pages, main_text
 from textsift.llm.licenses import TEXTS, default_licenses, scan_licenses
-from textsift.llm.pitman_yor import score_texts
+from textsift.llm.pitman_yor import HOT, Group, Vocabulary, sample_parents, score_texts, seat_groups
 from textsift.llm.quality import WordPairs, judge_documents
 from textsift.llm.queries import toxic_documents
 from textsift.llm.decontamination import benchmark_leaks, plain_words, shared_words, without_leaks
@@ -154,6 +154,44 @@ def test_language_model_scores(documents):
     assert all(r[5] == r[4] == 0 for r in score_texts(docs.withColumn("seen", docs["doc_id"] < 0), "seen").collect())
 
 
+def test_words_after_each_context_share_all_probability(spark):
+    rng = random.Random(9)
+    words = [f"w{k}" for k in range(3 * HOT)]
+    texts = [" ".join(words[int(len(words) * rng.random() ** 2)] for _ in range(200)) for _ in range(100)]
+    counts = Counter(w.encode() for t in texts for w in t.split()) + Counter({b"\n": len(texts)})
+    frequent = counts.most_common(2 * HOT)
+    vocabulary = Vocabulary(*map(list, zip(*frequent)))
+    customers = np.append(len(texts), vocabulary.counts[1 : HOT + 1]).astype(float)
+    customers[vocabulary.places[b"\n"]] = 0
+    docs = spark.createDataFrame([(i, t, True) for i, t in enumerate(texts)], "text_key long, text string, in_training boolean")
+    groups = seat_groups(docs, vocabulary, 3).cache()
+    others = len(counts) - len(frequent) + 1
+    sweep, before, parent = sample_parents(groups, len(frequent), others, customers)[-1]
+    assert math.isclose(parent.chance[0] * others + parent.chance[1:].sum(), 1)
+    seen, spare = Counter(), {}
+    for row in groups.collect():
+        group = Group(row["pairs"])
+        taken = group.sit(before, sweep)
+        share = parent.fallback(group.inside(parent.hot_tables, taken), group.inside(parent.hot_customers, group.counts))
+        spare |= dict(zip(group.ids.tolist(), share.tolist()))
+        for context, p in zip(group.context.tolist(), group.chances(taken, parent) - share[group.restaurant] * parent.chance[group.dish]):
+            seen[context] += p
+    assert len(spare) == len(counts)  # every word and the start of a text, but not the end
+    assert all(math.isclose(seen[context] + spare[context], 1) for context in spare)
+
+
+def test_language_model_knows_which_word_came_before(documents):
+    rng = random.Random(10)
+    # Pairs that always stand together, of more words than the model treats as hot.
+    pairs = [(f"a{k}", f"b{k}") for k in range(HOT)]
+    texts = [(i, " ".join(" ".join(rng.choice(pairs)) for _ in range(100))) for i in range(100)]
+    texts += [(1000 + k, " ".join(pairs[k])) for k in range(HOT)] + [(5000 + k, f"a{k} b{(k + 1) % HOT}") for k in range(HOT)] + [(1000, "a0 b0")]
+    rows = score_texts(documents(texts).selectExpr("*", "doc_id < 1000 as seen"), "seen").collect()
+    score = {r["doc_id"]: r["score"] for r in rows}
+    assert len(rows) == len(texts) and len({r["score"] for r in rows if r["doc_id"] == 1000}) == 1
+    assert sum(score[1000 + k] > score[5000 + (k - 1) % HOT] + 1 for k in range(HOT)) > 0.9 * HOT
+
+
 def test_toxic_texts_are_found_in_held_out_rows(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.01")
     labels = {r["doc_id"]: r["toxic"] for r in spark.read.parquet(f"{folder}/labels.parquet").collect()}
