@@ -34,7 +34,7 @@ from textsift.llm.tables import ascii_lower_words, stored, text_key, text_or_emp
 
 HOT = 1_000
 FREQUENT = 100_000
-GROUP_TOKENS = 4_000_000
+GROUP_TOKENS = 3_000_000
 TEXTS_AT_ONCE = 1_000
 SWEEPS, BURN_IN = 5, 2
 STRENGTH = 1.0
@@ -250,8 +250,11 @@ def sample_parents(groups: DataFrame, n_words: int, others: int, hot_customers:
     return kept
 
 
-def pair_scores(groups: DataFrame, sweeps: list[tuple[int, Parent, Parent]]) -> DataFrame:
-    """``(hot, key, score, uses)``: sums of log10 probabilities by text, and those of pairs of hot words by code."""
+def pair_scores(groups: DataFrame, sweeps: list[tuple[int, Parent, Parent]], parts: int) -> DataFrame:
+    """``(hot, key, score, uses)``: sums of log10 probabilities by text, and those of pairs of hot words by code.
+
+    The sums of one group travel packed, as a text has pairs in many groups.
+    """
     shared = groups.sparkSession.sparkContext.broadcast(sweeps)
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -260,13 +263,30 @@ def pair_scores(groups: DataFrame, sweeps: list[tuple[int, Parent, Parent]]) ->
                 group = Group(packed)
                 chance = np.log10(np.mean([group.chances(group.sit(before, sweep), parent) for sweep, before, parent in shared.value], axis=0))
                 hot = both_hot(group.context, group.word)
-                yield pd.DataFrame({"hot": True, "key": (group.context * (HOT + 1) + group.word)[hot], "score": chance[hot], "uses": 1})
+                codes = (group.context * (HOT + 1) + group.word)[hot]
+                yield pd.DataFrame({"part": 0, "hot": True, "sums": [pack(codes, chance[hot].view(np.int64), np.ones_like(codes))]})
                 key, place = unpack(uses, 2)
                 text, keys = pd.factorize(key)
-                yield pd.DataFrame({"hot": False, "key": keys, "score": np.bincount(text, chance[place], len(keys)), "uses": np.bincount(text, minlength=len(keys))})
+                table = np.stack([keys, np.bincount(text, chance[place], len(keys)).view(np.int64), np.bincount(text, minlength=len(keys))])
+                part = keys % parts
+                order = np.argsort(part, kind="stable")
+                found, first = np.unique(part[order], return_index=True)
+                if len(found):
+                    yield pd.DataFrame({"part": found, "hot": False, "sums": [pack(*piece) for piece in np.split(table[:, order], first[1:], axis=1)]})
+
+    def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        pieces = {True: [], False: []}
+        for batch in batches:
+            for hot, sums in zip(batch["hot"], batch["sums"]):
+                pieces[hot].append(unpack(sums, 3))
+        for hot, tables in pieces.items():
+            if tables:
+                key, score, uses = np.concatenate(tables, axis=1)
+                text, keys = pd.factorize(key)
+                yield pd.DataFrame({"hot": hot, "key": keys, "score": np.bincount(text, score.view(np.float64), len(keys)), "uses": np.bincount(text, uses, len(keys)).astype(np.int64)})
 
-    found = groups.select("pairs", "uses").mapInPandas(score, "hot boolean, key bigint, score double, uses bigint")
-    return found.groupBy("hot", "key").agg(F.sum("score").alias("score"), F.sum("uses").alias("uses"))
+    found = groups.select("pairs", "uses").mapInPandas(score, "part int, hot boolean, sums binary").repartitionById(parts, F.col("part"))
+    return found.mapInPandas(add, "hot boolean, key bigint, score double, uses bigint")
 
 
 def hot_chances(scores: DataFrame, parents: list[Parent]) -> np.ndarray:
@@ -304,9 +324,11 @@ def score_texts(docs: DataFrame, in_training: str) -> DataFrame:
     hot_customers[: len(vocabulary.counts)] = vocabulary.counts[: HOT + 1]
     hot_customers[vocabulary.places.get(END, 0)] = 0  # nothing follows an end
     hot_customers[0] = texts
-    groups = stored(seat_groups(chosen.drop("doc_id"), vocabulary, 1 + tokens // GROUP_TOKENS), "restaurants")
+    all_tokens = tokens * chosen.count() // max(texts, 1)  # as if the other texts were as long
+    parts = 1 + all_tokens // GROUP_TOKENS
+    groups = stored(seat_groups(chosen.drop("doc_id"), vocabulary, parts), "restaurants")
     sweeps = sample_parents(groups, len(frequent), kinds - len(frequent) + 1, hot_customers)
-    scores = stored(pair_scores(groups, sweeps), "pair-scores")
+    scores = stored(pair_scores(groups, sweeps, parts), "pair-scores")
     base = np.log10((vocabulary.counts + 1) / scale)
     shared = context.broadcast((vocabulary, hot_chances(scores, [parent for _, _, parent in sweeps]), base))
 
