@@ -237,3 +237,21 @@ def test_clusters_equal_union_find(spark):
     expected = {i: (min(g), len(g)) for g in groups.values() if len(g) >= 2 for i in g}
     assert got == expected
     assert got[1000] == (1000, 5)
+
+
+def test_only_likely_pairs_of_common_words_are_verified(spark, monkeypatch):
+    tables = []
+
+    def written(df, name):
+        tables.append(df.persist())
+        return tables[-1]
+
+    monkeypatch.setattr(nd, "written", written)
+    draw = random.Random(5)
+    sets = {frozenset(draw.sample(range(24), draw.randint(5, 10))) for _ in range(1200)}
+    rows = [(i, sorted(f"w{t}" for t in s)) for i, s in enumerate(sets)]
+    tokens = {i: set(s) for i, s in rows}
+    expected = {(a, b) for a in tokens for b in tokens if a < b and len(tokens[a] & tokens[b]) >= 0.8 * len(tokens[a] | tokens[b])}
+    pairs = nd.similar_pairs(nd.collapse_equal_sets(spark.createDataFrame(rows, "id long, tokens array<string>")))
+    assert {(r["id_a"], r["id_b"]) for r in pairs.collect()} == expected
+    assert len(expected) <= tables[-1].count() < 2 * len(expected) + 100
