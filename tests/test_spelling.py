@@ -9,6 +9,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from textsift.operators import spelling as S
+from textsift.plans import spelling as spelling_jobs
+from textsift.sources.tables import POSTS_SCHEMA
 
 DICTIONARY = [("the", 500), ("they", 90), ("then", 80), ("ten", 70), ("good", 60), ("doing", 30), ("god", 20)]
 
@@ -135,3 +137,13 @@ def test_correct_posts_equals_python_corrector(spark, data_dir, monkeypatch, in_
     }
     got = {r["id"]: r["corrected"] for r in plans.correct_posts(spark, path).collect()}
     assert got == expected
+
+
+def test_token_counts_shuffle_one_row_per_token(spark, tmp_path):
+    texts = ["aa bb aa", "aa", "cc  bb", None, ""]
+    rows = [(1, i, "", "", "u", t) for i, t in enumerate(texts)]
+    spark.createDataFrame(rows + rows[:2], POSTS_SCHEMA).write.parquet(f"{tmp_path}/posts.parquet")
+    counts = spelling_jobs._token_counts(spark, str(tmp_path))
+    assert {tuple(r) for r in counts.collect()} == {("aa", 3, 2), ("bb", 2, 2), ("cc", 1, 1)}
+    groups = [line for line in counts._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Aggregate [" in line and "token#" in line]
+    assert len(groups) == 1 and "id#" not in groups[0]

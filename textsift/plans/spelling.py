@@ -38,9 +38,10 @@ def spelling_index(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(token, n, posts)`` over squeezed whitespace tokens of distinct posts."""
     base = quality.distinct_posts(posts(spark, tables_dir).select("id", "text"))
-    tokens = base.select("id", F.explode(spelling.squeezed_tokens("text")).alias("token"))
-    per_post = tokens.groupBy("token", "id").agg(F.count("*").alias("_n"))
-    return per_post.groupBy("token").agg(F.sum("_n").alias("n"), F.count("*").alias("posts"))
+    words = base.select(spelling.squeezed_tokens("text").alias("words"))
+    # The first occurrence in a post counts the post, so only one row per distinct token leaves a task.
+    marked = F.transform("words", lambda t, i: F.struct(t.alias("token"), (F.array_position("words", t) == i + 1).alias("first")))
+    return words.select(F.inline(marked)).groupBy("token").agg(F.count("*").alias("n"), F.count_if("first").alias("posts"))
 
 
 def spelling_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
