@@ -2,6 +2,9 @@
 
 import pytest
 
+from pyspark.sql import functions as F
+
+from textsift.functions import patterns as P
 from textsift.plans import checks, cleaning, duplicates, reports
 
 
@@ -47,3 +50,14 @@ def test_copies_collapse_before_the_shuffle(spark, tables):
     plan = _plan(checks.post_lengths(spark, tables))
     exchange_at = plan.find("Exchange")
     assert exchange_at > 0 and "HashAggregate" in plan[exchange_at:]
+
+
+def test_histogram_works_out_each_value_once(spark, tables):
+    assert "posts.parquet" not in _plan(reports.ratio_histogram(spark, tables))
+
+
+def test_fast_tokens_are_the_tokens(spark):
+    text = "".join(f"a{chr(c)}" for c in [*range(0x3100), 0xFEFF, 0xFFFF, 0x1F600, 0x10FFFF])
+    found = [F.regexp_extract_all("text", F.lit(pattern), 0) for pattern in (P.TOKEN, P.FAST_TOKEN)]
+    plain, fast = spark.createDataFrame([(text,)], "text string").select(*found).first()
+    assert fast == plain and len(plain) == 30

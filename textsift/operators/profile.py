@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from textsift.functions import patterns as P
 from textsift.functions import text as T
+from textsift.sources.writers import written
 
 
 def top_k(df: DataFrame, k: int, order: Sequence[Column], rank_col: str = "rank") -> DataFrame:
@@ -109,8 +110,12 @@ def histogram(df: DataFrame, col: str, bins: int = 50) -> DataFrame:
     A constant column is widened by 0.5 on each side.  The bin found by
     division is corrected against the printed edges so that every value lands
     in the bin whose ``left <= x < right`` holds in floating point.
+
+    Edges and bins both read the counts per value, which are written first, so
+    that ``df`` is worked out once.
     """
     values = df.select(F.col(col).cast("double").alias("x")).filter(F.col("x").isNotNull())
+    values = written(values.groupBy("x").agg(F.count("*").alias("n")), "value-counts")
     bounds = values.agg(F.struct(F.min("x").alias("lo"), F.max("x").alias("hi")).alias("b")).scalar()
     lo_raw = bounds.getField("lo")
     hi_raw = bounds.getField("hi")
@@ -128,9 +133,9 @@ def histogram(df: DataFrame, col: str, bins: int = 50) -> DataFrame:
         .otherwise(guess)
     )
     counted = (
-        values.select(F.greatest(F.least(fixed, F.lit(bins - 1)), F.lit(0)).cast("int").alias("bin"))
+        values.select(F.greatest(F.least(fixed, F.lit(bins - 1)), F.lit(0)).cast("int").alias("bin"), "n")
         .groupBy("bin")
-        .agg(F.count("*").alias("n"))
+        .agg(F.sum("n").alias("n"))
     )
     return (
         counted.sparkSession.range(bins)

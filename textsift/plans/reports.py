@@ -91,7 +91,8 @@ def length_histogram(spark: SparkSession, tables_dir: str, bins: int = 50) -> Da
 
 def ratio_histogram(spark: SparkSession, tables_dir: str, bins: int = 50) -> DataFrame:
     """Fifty equal-width bins of the characters-per-word ratio of posts with words."""
-    return prof.histogram(_lengths(spark, tables_dir), "ratio", bins)
+    ratios = posts(spark, tables_dir).select("id", T.chars_per_word("text").alias("ratio"))
+    return prof.histogram(distinct_posts(ratios), "ratio", bins)
 
 
 def common_word_counts(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
