@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from textsift.functions import patterns as P
+from textsift.operators import terms
 from textsift.plans import checks, cleaning, duplicates, reports
 
 
@@ -61,3 +62,10 @@ def test_fast_tokens_are_the_tokens(spark):
     found = [F.regexp_extract_all("text", F.lit(pattern), 0) for pattern in (P.TOKEN, P.FAST_TOKEN)]
     plain, fast = spark.createDataFrame([(text,)], "text string").select(*found).first()
     assert fast == plain and len(plain) == 30
+
+
+def test_plurals_fold_without_reading_the_counts_again(spark):
+    counts = spark.createDataFrame([("cat", 2), ("cats", 1), ("dogs", 1), ("glass", 1), ("s", 1)], "token string, n long")
+    folded = terms.fold_plurals(counts)
+    assert "Join" not in _plan(folded)
+    assert sorted(map(tuple, folded.collect())) == [("cat", 3), ("dogs", 1), ("glass", 1), ("s", 1)]
