@@ -147,3 +147,10 @@ def test_token_counts_shuffle_one_row_per_token(spark, tmp_path):
     assert {tuple(r) for r in counts.collect()} == {("aa", 3, 2), ("bb", 2, 2), ("cc", 1, 1)}
     groups = [line for line in counts._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Aggregate [" in line and "token#" in line]
     assert len(groups) == 1 and "id#" not in groups[0]
+
+
+def test_posts_are_corrected_from_tokens_joined_once(spark, dictionary):
+    posts = spark.createDataFrame([(1, "Teh  goood\tThe"), (2, None)], "id long, text string")
+    fixed = S.correct_texts(posts, S.load_dictionary(dictionary, lower=True), keep_known=True)
+    assert "lambda" not in fixed._jdf.queryExecution().executedPlan().toString()
+    assert {r["id"]: r["corrected"] for r in fixed.collect()} == {1: "the god The", 2: ""}

@@ -226,7 +226,7 @@ def suggest(
 
 def squeezed_tokens(text_col: str = "text") -> Column:
     """Whitespace tokens of the text, each with letter runs squeezed."""
-    return F.transform(T.whitespace_tokens(text_col), lambda t: T.squeeze_repeats(t))
+    return T.whitespace_tokens(T.squeeze_repeats(text_col))  # white space is never squeezed
 
 
 def correct_texts(
@@ -268,7 +268,8 @@ def correct_texts(
         return pd.Series([" ".join(map(fix, key.split(" "), text.split(" "))) for text, key in zip(texts, keys)], dtype=object)
 
     # Tokens hold no white space, so they can travel as one string.
-    return posts.withColumn(out_col, corrected(F.array_join(tokens, " "), F.array_join(lookups, " ")))
+    joined = F.array_join(tokens, " ")
+    return posts.withColumn(out_col, corrected(joined, F.lower(joined) if keep_known else joined))
 
 
 def _correct_by_join(posts: DataFrame, suggestions: DataFrame, lookups: Column, id_col: str, text_col: str, out_col: str) -> DataFrame:
