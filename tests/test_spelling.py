@@ -154,3 +154,12 @@ def test_posts_are_corrected_from_tokens_joined_once(spark, dictionary):
     fixed = S.correct_texts(posts, S.load_dictionary(dictionary, lower=True), keep_known=True)
     assert "lambda" not in fixed._jdf.queryExecution().executedPlan().toString()
     assert {r["id"]: r["corrected"] for r in fixed.collect()} == {1: "the god The", 2: ""}
+
+
+def test_candidates_are_scored_in_one_pass(spark, dictionary):
+    lookups = spark.createDataFrame([("teh",), ("hte",), ("doign",), ("dgoo",), ("xqzvkw",)], "lookup string")
+    found = S.suggest(lookups, S.spelling_index(dictionary))
+    rows = {r["lookup"]: (r["suggestion"], r["distance"]) for r in found.collect()}
+    assert rows == {"teh": ("the", 1), "hte": ("the", 1), "doign": ("doing", 1), "dgoo": ("good", 2)}
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join Inner") == 1

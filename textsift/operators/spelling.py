@@ -142,8 +142,8 @@ def _osa(a: str, b: str, cap: int) -> int:
 
 @F.pandas_udf(IntegerType())
 def osa_distance(a: pd.Series, b: pd.Series) -> pd.Series:
-    """Optimal string alignment distance of two strings, capped at 3."""
-    return pd.Series([_osa(x, y, MAX_DISTANCE) for x, y in zip(a, b)], dtype="int32")
+    """Optimal string alignment distance of two strings, capped at 3; null if one is missing."""
+    return pd.Series([None if x is None or y is None else _osa(x, y, MAX_DISTANCE) for x, y in zip(a, b)], dtype="Int32")
 
 
 def _single_swap(a: Column, b: Column) -> Column:
@@ -203,21 +203,18 @@ def suggest(
         .withColumn("_lev", F.levenshtein("lookup", "term", 2 * max_distance))
         .filter(F.col("_lev") >= 0)
     )
-    near = pairs.filter(F.col("_lev") <= 2).withColumn(
-        "distance",
+    # Swaps leave the sorted characters unchanged, so a pair can only come
+    # down to 2 edits if its sorted characters are within 2 edits; Python
+    # compares only those pairs and gets nulls for the nearer ones.
+    far = F.col("_lev") > 2
+    close = F.levenshtein(_sorted_chars(F.col("lookup")), _sorted_chars(F.col("term")), max_distance) >= 0
+    distance = (
         F.when(F.col("_lev") <= 1, F.col("_lev"))
+        .when(far, osa_distance(F.when(far, F.col("lookup")), F.when(far, F.col("term"))))
         .when(_single_swap(F.col("lookup"), F.col("term")), F.lit(1))
-        .otherwise(F.lit(2)),
-    )
-    # Swaps leave the sorted characters unchanged, so a pair can only come
-    # down to 2 edits if its sorted characters are within 2 edits; only
-    # those pairs reach Python.
-    far = (
-        pairs.filter(F.col("_lev") > 2)
-        .filter(F.levenshtein(_sorted_chars(F.col("lookup")), _sorted_chars(F.col("term")), max_distance) >= 0)
-        .withColumn("distance", osa_distance("lookup", "term"))
+        .otherwise(F.lit(2))
     )
-    scored = near.unionByName(far).filter(F.col("distance") <= max_distance)
+    scored = pairs.filter(F.when(far, close).otherwise(True)).withColumn("distance", distance).filter(F.col("distance") <= max_distance)
     best = F.min(F.struct("distance", F.negative("count").alias("neg"), "term"))
     return scored.groupBy("lookup").agg(best.alias("_b")).select(
         "lookup", F.col("_b.term").alias("suggestion"), F.col("_b.distance").cast("int").alias("distance")
