@@ -1,6 +1,9 @@
 import random
 from collections import Counter, defaultdict
 
+from pyspark.ml import PipelineModel
+
+from textsift.operators.terms import fit_topics, word_counter
 from textsift.plans.exploration import post_topics
 from textsift.session import output_path
 from textsift.sources.tables import POSTS_SCHEMA
@@ -28,3 +31,15 @@ def test_topics_follow_separate_vocabularies(spark, tmp_path):
     assert sum(g.most_common(1)[0][1] for g in groups.values()) >= 9_000
     words = spark.read.parquet(output_path(spark, "topic_words", str(tmp_path))).filter("rank = 1").collect()
     assert {r["topic"] for r in words} == set(groups)
+
+
+def test_topics_are_learned_from_counts_made_once(spark, tmp_path):
+    rows = [(0, i, None, None, None, f"{'ab'[i % 2]}word {'ab'[i % 2]}other") for i in range(60)]
+    spark.createDataFrame(rows, POSTS_SCHEMA).write.parquet(f"{tmp_path}/posts.parquet")
+    spark.createDataFrame([("the",)], "word string").write.parquet(f"{tmp_path}/stop_words.parquet")
+    found = {r["id"]: r["topic"] for r in post_topics(spark, str(tmp_path)).collect()}
+    words = spark.createDataFrame([(i, r[5].split()) for i, r in enumerate(rows)], "id long, words array<string>")
+    saved = PipelineModel.load(output_path(spark, "topic_model", str(tmp_path)))
+    assert {r["id"]: r["topic"] for r in saved.transform(words).collect()} == found
+    model = fit_topics(word_counter().transform(words), 2)
+    assert [type(stage).__name__ for stage in model.stages] == ["IDFModel", "KMeansModel"]

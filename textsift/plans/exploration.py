@@ -6,6 +6,7 @@ All jobs run on the whole table; tokens never span two posts.
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -93,12 +94,13 @@ def post_topics(spark: SparkSession, tables_dir: str, topics: int = 20) -> DataF
     """
     stops = [r["word"] for r in stop_words(spark, tables_dir).select(F.lower("word").alias("word")).filter("word IS NOT NULL").distinct().collect()]
     content = F.filter("tokens", lambda t: ~F.lower(t).isin(stops) & ~t.rlike("^[0-9]+$"))
-    all_posts = written(_token_arrays(spark, tables_dir).select("id", content.alias("words")), "content-words")
+    counter = terms.word_counter()  # runs once, as learning passes over the counts often
+    all_posts = written(counter.transform(_token_arrays(spark, tables_dir).select("id", content.alias("words"))), "content-words")
     with_words = all_posts.filter("size(words) > 0")
     if with_words.isEmpty():
         return all_posts.select("id", F.lit(None).cast("int").alias("topic"))
     model = terms.fit_topics(with_words, topics)
-    model.write().overwrite().save(output_path(spark, "topic_model", tables_dir))
+    PipelineModel([counter, *model.stages]).write().overwrite().save(output_path(spark, "topic_model", tables_dir))
     placed = written(model.transform(with_words).select("id", "words", "topic"), "topics")
     write_table(terms.typical_words(placed), output_path(spark, "topic_words", tables_dir))
     return placed.select("id", "topic").unionByName(all_posts.filter("size(words) = 0").select("id", F.lit(None).cast("int").alias("topic")))
