@@ -4,6 +4,7 @@ from collections import defaultdict
 
 import pytest
 
+from textsift.operators import sentiment as operators
 from textsift.operators.sentiment import leaning_terms
 from textsift.plans import sentiment
 from textsift.session import output_path
@@ -66,6 +67,31 @@ def test_exchanged_labels_are_suspect(spark, marked):
     assert {r["id"] for r in saved.collect()} == suspect and "text" in saved.columns
 
 
+def test_large_tables_learn_every_post_once(spark, marked, monkeypatch):
+    _, noisy, exchanged = marked
+    fit, learned = operators.fit_features, []
+    monkeypatch.setattr(sentiment, "ENOUGH", 300)
+    monkeypatch.setattr(operators, "fit_features", lambda posts: learned.append({r["id"] for r in posts.select("id").collect()}) or fit(posts))
+    rows = sentiment.suspect_labels(spark, noisy).collect()
+    assert len(learned) == sentiment.FOLDS and sum(map(len, learned)) == len(rows) == len(set.union(*learned))
+    suspect = {r["id"] for r in rows if r["suspect"]}
+    assert len(suspect & exchanged) >= 0.9 * len(exchanged)
+    assert len(suspect - exchanged) <= 0.01 * (len(rows) - len(exchanged))
+
+
+def test_probability_is_that_of_the_mean_model(spark):
+    rng = random.Random(4)
+    rows = [(i, i % 2, rng.choices("a b c d e".split(), k=rng.randint(0, 6)) + ["fg"[i % 2]] * (i % 3), i % 3) for i in range(90)]
+    posts = operators.with_features(spark.createDataFrame(rows, "id long, target int, words array<string>, part int"))
+    models = [operators.fit_features(posts.filter(f"id % 4 < {k}")) for k in (2, 4)]
+    odds = [{r["id"]: r["rawPrediction"][1] for r in model.transform(posts).collect()} for model in models]
+    got = operators.probability_by_part([models[:1], models, []], posts).collect()
+    assert len(got) == 90
+    for r in got:
+        expected = [odds[0][r["id"]], (odds[0][r["id"]] + odds[1][r["id"]]) / 2, 0][r["part"]]
+        assert math.isclose(r["probability"], 1 / (1 + math.exp(-expected)), rel_tol=1e-9)
+
+
 @pytest.mark.parametrize("target, expected", [(1, (1.0, 1)), (None, (None, None))])
 def test_without_two_labels(spark, tmp_path, target, expected):
     folder = tables(spark, tmp_path, [(i, target, f"word{i} here") for i in range(30)])
