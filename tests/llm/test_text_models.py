@@ -97,12 +97,41 @@ def test_licenses_are_known_at_any_line_width(spark, documents, line):
 def test_word_model_is_a_distribution_and_prefers_seen_order():
     rng = random.Random(1)
     text = [word for _ in range(2000) for word in rng.choice([[b"of", b"the", b"x%d" % rng.randrange(900)], [b"and", b"so"]])]
-    empty = WordPairs([b"and", b"of", b"so", b"the"], 900, np.empty(0, np.int64), np.empty(0, np.int64))
-    model = WordPairs(sorted(empty.kind), 900, *np.unique(empty.pairs(text), return_counts=True))
-    chances = model.probability(np.arange(25)).reshape(5, 5)
-    assert np.allclose(chances[:, 1:].sum(axis=1) + 900 * chances[:, 0], 1)
-    assert model.perplexity([b"of", b"the"] * 50) < model.perplexity([b"the", b"of"] * 50) < model.perplexity([b"zzz"] * 100)
-    assert model.perplexity([]) == 905
+    empty = WordPairs([b"and", b"of", b"so", b"the"], np.empty(0, np.int64), np.empty(0, np.int64))
+    model = WordPairs(sorted(empty.unit), *empty.count([text]))
+    contexts = np.append(np.unique(model.codes // model.units), 0)  # the last one is unseen
+    chances = model.probability(contexts[:, None] * model.units + np.arange(model.units))
+    assert np.allclose(chances.sum(axis=1), 1)
+    perplexity, spelling = model.surprise([[b"of", b"the"] * 50, [b"the", b"of"] * 50, [b"zzz"] * 100, []])
+    assert perplexity[0] < perplexity[1] < perplexity[2]
+    assert perplexity[3] == model.units == 517
+    assert np.isnan(spelling).tolist() == [True, True, False, True]
+
+
+def test_word_model_counts_every_word_and_byte():
+    rng = random.Random(12)
+    texts = [[rng.choice([b"the", b"a", b"of", b"cat", b"\xc3\xa9t\xc3\xa9", b"catalogue"]) for _ in range(rng.randint(0, 9))] for _ in range(50)]
+    model = WordPairs([b"of", b"the"], np.empty(0, np.int64), np.empty(0, np.int64))
+    expected = Counter()
+    for words in texts:
+        context = 512
+        for word in words:
+            units = [model.unit[word]] if word in model.unit else [*word[:-1], word[-1] + 256]
+            for i, unit in enumerate(units):
+                expected[context * model.units + unit] += 1
+                context = unit if i == 0 or i == len(units) - 1 else model.units + 256 * word[i - 1] + word[i]
+    assert dict(zip(*(part.tolist() for part in model.count(texts)))) == expected
+
+
+def test_rare_words_are_told_apart(documents):
+    rng = random.Random(11)
+    # Made-up texts that differ only in how their rare words are spelled.
+    text = lambda rare: " ".join(f"{rng.choice(['the', 'of', 'and'])} {rare()}" for _ in range(60))
+    noise = lambda: "".join(rng.choice("qxzjvwkpyfg") for _ in range(9))
+    pairs = [(i, text(lambda: sentence(rng, 1) + sentence(rng, 1) + sentence(rng, 1))) for i in range(200)] + [(500 + i, text(noise)) for i in range(3)]
+    rows = judge_documents(documents(pairs)).collect()
+    assert not any(r["base_failed"] for r in rows)
+    assert all(r["kept"] == (r["doc_id"] < 500) for r in rows)
 
 
 def test_bad_documents_are_rejected(spark, data_dir):
